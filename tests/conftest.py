@@ -38,3 +38,10 @@ def sf_small(data_root):
 @pytest.fixture(scope="session")
 def sf_mid(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """The small copy of the tables with nulls, repeated rows and repeated keys, if present."""
+    path = os.path.join(data_root, "odd")
+    return path if os.path.isdir(path) else None
