@@ -45,9 +45,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
-    """Write ``df`` to ``path``; an overwrite replaces only the partitions written."""
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+                mode: str = "overwrite", static: bool = False) -> None:
+    """Write ``df`` to ``path``.
+
+    An overwrite replaces only the partitions written, or with ``static``
+    the whole table.
+    """
+    writer = df.write.mode(mode).option("partitionOverwriteMode",
+                                        "static" if static else "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
