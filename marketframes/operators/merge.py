@@ -181,3 +181,27 @@ def evolve_union(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     require_keys(batch, keys)
     kept = target.join(batch.select(*keys), list(keys), "left_anti")
     return kept.unionByName(batch, allowMissingColumns=True)
+
+
+def merge_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], seq: Sequence[str],
+                 columns: Sequence[str], landed_col: str = "landed_at") -> DataFrame:
+    """Keep, per key, the row with the greatest ``seq`` among stored and batch rows.
+
+    Both sides carry ``seq`` (the table stores its rows' landing order), so
+    the result does not depend on the order in which batches arrive: a late
+    or replayed file only wins where it is really the latest landing, and
+    merging the same batch twice changes nothing.  ``created_at`` is the
+    earliest landing of the key and ``updated_at`` the landing of the kept
+    row.  One grouped ``max_by``/``min`` over the union, combined map-side.
+    """
+    require_keys(batch, keys)
+    payload = [c for c in columns if c not in keys]
+    stored = target.select(*keys, *payload, *seq, F.col("created_at").alias("_first_landed"))
+    incoming = batch.select(*keys, *payload, *seq, F.col(landed_col).alias("_first_landed"))
+    both = stored.unionByName(incoming)
+    order = F.struct(*[F.col(c) for c in seq])
+    kept = F.struct(*[F.col(c) for c in [*payload, *seq]])
+    merged = both.groupBy(*keys).agg(F.max_by(kept, order).alias("_row"),
+                                     F.min("_first_landed").alias("created_at"))
+    return merged.select(*keys, *[F.col("_row")[c].alias(c) for c in [*payload, *seq]],
+                         "created_at", F.col("_row")[landed_col].alias("updated_at"))

@@ -132,3 +132,22 @@ def replace_table_rows(spark: SparkSession, path: str, schema: T.StructType,
     after = {tuple(r) for r in new.select(*partition_by).distinct().collect()}
     write_table(new, path, partition_by)
     drop_partitions(spark, path, schema, partition_by, sorted(before - after))
+
+
+def merge_whole_table(spark: SparkSession, path: str, batch: DataFrame,
+                      merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge ``batch`` into the unpartitioned table at ``path`` and rewrite it.
+
+    For small snapshot tables (boards, the security master).  The current
+    files are read with schema merging, so columns added by earlier merges
+    read null in older files; the merged rows are checkpointed before the
+    table is replaced, because Spark cannot overwrite a path it is reading.
+    """
+    if not table_exists(spark, path):
+        merged = merge(spark.createDataFrame([], batch.schema), batch)
+        merged.write.mode("overwrite").parquet(path)
+        return
+    checkpoint_root(spark)
+    current = spark.read.option("mergeSchema", "true").parquet(path)
+    merged = merge(current, batch).checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
