@@ -198,3 +198,38 @@ def hot_stocks_by_segment_job(spark: SparkSession, root: str, as_of: str = AS_OF
     joined = hot.select("symbol", "name", "listings", "avg_ret_5").join(tags, "symbol", "left")
     return joined.orderBy(F.col("listings").desc(), F.col("avg_ret_5").desc_nulls_first(),
                           "symbol", "name")
+
+
+SEAT_COLUMNS = ("symbol", "trade_date", "side", "seat_rank", "branch", "buy_amount",
+                "sell_amount", "net_amount")
+
+
+def scan_seat_detail(seats: DataFrame, symbol: str, trade_date: str, side: str = "buy") -> DataFrame:
+    """Buy-side or sell-side seats of one stock on one day, by seat rank.
+
+    The three equality filters reach the Parquet scan; repeated rows stay.
+    """
+    if side not in ("buy", "sell"):
+        raise ValueError(f"side must be buy or sell, not {side!r}")
+    return (seats.where((F.col("symbol") == symbol)
+                        & (F.col("trade_date") == F.lit(trade_date).cast("date"))
+                        & (F.col("side") == side))
+            .select(*SEAT_COLUMNS).orderBy("seat_rank"))
+
+
+def scan_seat_detail_job(spark: SparkSession, root: str, symbol: str | None = None,
+                         trade_date: str | None = None, side: str = "buy") -> DataFrame:
+    """Seats of one listed stock-day (default: the first pair by date, then symbol)."""
+    seats = read_feed(spark, root, "seat_feed")
+    if symbol is None or trade_date is None:
+        first = seats.select("trade_date", "symbol").orderBy("trade_date", "symbol").first()
+        symbol, trade_date = first["symbol"], first["trade_date"].isoformat()
+    return scan_seat_detail(seats, symbol, trade_date, side)
+
+
+# Buy-side seats of the first stock-day of the seat feed.
+SEAT_DETAIL_SQL = """
+WITH f AS (SELECT symbol, trade_date FROM seat_feed ORDER BY trade_date, symbol LIMIT 1)
+SELECT symbol, trade_date, side, seat_rank, branch, buy_amount, sell_amount, net_amount
+FROM seat_feed JOIN f USING (symbol, trade_date) WHERE side = 'buy' ORDER BY seat_rank
+"""

@@ -14,19 +14,23 @@ folder (or the ``target`` given) and returns the table as read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.calendar import month_end, week_end_friday
 from ..functions.codes import classify_market, month_key, nan_to_null
 from ..operators.bars import BAR_KEY, LANDING_ORDER, label_feed, latest_per_key, with_real_dates
 from ..operators.joins import broadcast_if_small
 from ..operators.merge import evolve_union, merge_latest, upsert_selected
+from ..operators.rollups import rollup_bars
 from ..session import scratch_path
 from ..sources.feeds import BAR_MEASURES, FEED_SCHEMAS, read_feed
-from ..sources.tables import merge_into_table, merge_whole_table, read_table
+from ..sources.tables import (merge_into_table, merge_whole_table, overwrite_snapshot,
+                              read_table, replace_table_rows)
 
 BAR_PARTITIONS = ("adjust", "market", "freq")
 AUDIT = ("created_at", "updated_at")
@@ -92,6 +96,83 @@ def load_stock_bars_job(spark: SparkSession, root: str, target: str | None = Non
     return table.select(*STOCK_BAR_OUTPUT)
 
 
+def _is_period_end(as_of: str, freq: str) -> bool:
+    day = dt.date.fromisoformat(as_of)
+    if freq == "weekly":
+        return day.weekday() == 4
+    return (day + dt.timedelta(days=1)).month != day.month
+
+
+def _window_start(as_of: str, days: int, freq: str) -> dt.date:
+    """First day of the period holding ``as_of - days``, so no bucket is cut."""
+    cut = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
+    if freq == "weekly":
+        return cut - dt.timedelta(days=(cut.weekday() - 5) % 7)
+    return cut.replace(day=1)
+
+
+REFRESH_LOOKBACK = {"weekly": 90, "monthly": 180}
+
+
+def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None, target: str,
+                 as_of: str, lookback: dict[str, int] | None = None) -> DataFrame:
+    """The daily refresh of the stock bar table at ``target``.
+
+    Daily bars are merged as landed.  For weeks and months, a refresh on a
+    period end (Friday, a month's last day) takes the feed's own weekly or
+    monthly bars; any other day rebuilds the bars of the last 90 (weekly)
+    or 180 (monthly) days from the stored daily bars, the window widened back
+    to a whole period so no stored bar is replaced by a partial one.
+    Rebuilt bars replace the stored bars of their window and carry the
+    latest landing of their daily rows as their stamps.
+    """
+    lookback = {**REFRESH_LOOKBACK, **(lookback or {})}
+    rows = with_master_market(landed_bars(feed), master)
+    columns = [c for c in STOCK_BAR_TABLE.names if c not in (*LANDING_ORDER, *AUDIT)]
+
+    def merge(batch: DataFrame) -> None:
+        merge_into_table(spark, target, batch, STOCK_BAR_TABLE, BAR_PARTITIONS,
+                         lambda cur, b: merge_latest(cur, b, BAR_KEY, LANDING_ORDER, columns))
+
+    merge(rows.where(F.col("freq") == "daily"))
+    for freq, label in (("weekly", week_end_friday), ("monthly", month_end)):
+        if _is_period_end(as_of, freq):
+            merge(rows.where(F.col("freq") == freq))
+            continue
+        start = F.lit(_window_start(as_of, lookback[freq], freq).isoformat()).cast("date")
+        end = F.lit(as_of).cast("date")
+        daily = (read_table(spark, target, STOCK_BAR_TABLE)
+                 .where((F.col("freq") == "daily") & F.col("trade_date").between(start, end)))
+        rebuilt = rollup_bars(daily, label, freq, ("symbol", "adjust", "market"),
+                              extra=[F.max("updated_at").alias("landed_at")])
+        rebuilt = (rebuilt.withColumn("batch_id", F.lit(None).cast("long"))
+                   .withColumn("line_no", F.lit(None).cast("long"))
+                   .withColumn("created_at", F.col("landed_at"))
+                   .withColumn("updated_at", F.col("landed_at")))
+        lo, hi = label(start), label(end)
+
+        def rewrite(current: DataFrame, rebuilt=rebuilt, freq=freq, lo=lo, hi=hi) -> DataFrame:
+            stale = (F.col("freq") == freq) & F.col("trade_date").between(lo, hi)
+            return (current.where(~stale)
+                    .unionByName(rebuilt.select(*STOCK_BAR_TABLE.names)))
+
+        touched = (read_table(spark, target, STOCK_BAR_TABLE).where(F.col("freq") == freq)
+                   .select(*BAR_PARTITIONS)
+                   .unionByName(rebuilt.select(*BAR_PARTITIONS)).distinct())
+        replace_table_rows(spark, target, STOCK_BAR_TABLE, BAR_PARTITIONS, touched, rewrite)
+    return read_table(spark, target, STOCK_BAR_TABLE)
+
+
+def refresh_bars_job(spark: SparkSession, root: str, as_of: str = "2024-12-31",
+                     target: str | None = None) -> DataFrame:
+    """The bar table after a daily refresh on ``as_of`` from every landed bar."""
+    target = target or scratch_path(spark, "refreshed-stock-bars")
+    master = read_feed(spark, root, "spot_quotes").select(
+        "symbol", classify_market("symbol").alias("market"))
+    feed = read_feed(spark, root, "stock_bar_feed")
+    return refresh_bars(spark, feed, master, target, as_of).select(*STOCK_BAR_OUTPUT)
+
+
 # ---------------------------------------------------------------------------
 # Daily listing feeds: one row per key, partitioned by month.
 
@@ -376,6 +457,63 @@ def load_boards_job(spark: SparkSession, root: str, target: str | None = None) -
     return load_boards(spark, read_feed(spark, root, "board_feed"), base).select(*BOARD_OUTPUT)
 
 
+# ---------------------------------------------------------------------------
+# Snapshots, schema evolution and staged text files.
+
+def replace_snapshot(spark: SparkSession, snapshot: DataFrame, path: str) -> DataFrame:
+    """Replace the whole table at ``path`` with ``snapshot`` (NaN stored as null)."""
+    clean = snapshot.select(*[nan_to_null(f.name).alias(f.name)
+                              if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
+                              for f in snapshot.schema.fields])
+    overwrite_snapshot(clean, path)
+    return spark.read.parquet(path)
+
+
+def evolve_table(spark: SparkSession, path: str, batch: DataFrame,
+                 keys: Sequence[str]) -> DataFrame:
+    """Upsert ``batch`` by ``keys`` into the table at ``path``, adding its new columns.
+
+    Matched and new keys take the batch row; other rows keep theirs and read
+    null in the added columns.
+    """
+    merge_whole_table(spark, path, batch, lambda cur, b: evolve_union(cur, b, keys))
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+STAGED_FREQS = ("daily", "weekly", "monthly")
+STAGED_ADJUSTS = ("qfq", "hfq", "none")
+STAGED_SCHEMA = T.StructType(
+    [T.StructField("symbol", T.StringType()), T.StructField("trade_date", T.StringType()),
+     T.StructField("freq", T.StringType()), T.StructField("adjust", T.StringType())]
+    + [T.StructField(m, _FEED[m].dataType) for m in BAR_MEASURES]
+    + [T.StructField(c, _FEED[c].dataType) for c in ("batch_id", "line_no", "landed_at")])
+
+
+def read_staged_bars(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless tab-separated bar files with ``\\N`` for null, read with a fixed schema."""
+    return (spark.read.schema(STAGED_SCHEMA).option("sep", "\t").option("header", "false")
+            .option("nullValue", "\\N").option("mode", "FAILFAST").csv(path))
+
+
+def staged_bulk_load(spark: SparkSession, staged: DataFrame, target: str) -> DataFrame:
+    """Upsert staged bar rows whose frequency and adjust type are known.
+
+    Rows with another frequency or adjust label, or without a real date,
+    are skipped.  Market comes from the symbol prefix; per key the latest
+    landing wins, as in the stock bar load.
+    """
+    known = staged.where(F.col("freq").isin(*STAGED_FREQS) & F.col("adjust").isin(*STAGED_ADJUSTS))
+    rows = with_real_dates(known)
+    for m in BAR_MEASURES:
+        if m != "volume":
+            rows = rows.withColumn(m, nan_to_null(m))
+    batch = with_master_market(rows.select(*BAR_KEY, *BAR_MEASURES, *LANDING_ORDER), None)
+    columns = [c for c in STOCK_BAR_TABLE.names if c not in (*LANDING_ORDER, *AUDIT)]
+    merge_into_table(spark, target, batch, STOCK_BAR_TABLE, BAR_PARTITIONS,
+                     lambda cur, b: merge_latest(cur, b, BAR_KEY, LANDING_ORDER, columns))
+    return read_table(spark, target, STOCK_BAR_TABLE).select(*BAR_KEY, *BAR_MEASURES, "market")
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL.
 

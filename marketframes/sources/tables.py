@@ -49,8 +49,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     """Write ``df`` to ``path``.
 
     An overwrite replaces only the partitions written, or with ``static``
-    the whole table.
+    the whole table.  A partitioned write is rebalanced on the partition
+    columns first: AQE then gathers each table partition into few tasks,
+    coalescing small ones and splitting large or skewed ones, so the table
+    gets a few right-sized files per partition instead of one small file
+    per task and partition.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode",
                                         "static" if static else "dynamic")
     if partition_by:

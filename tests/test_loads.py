@@ -116,3 +116,21 @@ def test_loads_match_sql(spark, sf_small, odd_dir, job, sql):
         if root is None or not os.path.isdir(root):
             continue
         assert_same_rows(job(spark, root), duckdb_frame(sql, root))
+
+
+def test_refresh_takes_feed_bars_on_period_ends_else_rebuilds(spark, tmp_path):
+    feed = _feed(spark, [
+        ("600000", "2024-03-04", "daily", "hfq", 10.0, 1, 1, TS(2024, 3, 4, 18)),
+        ("600000", "2024-03-05", "daily", "hfq", 12.0, 1, 2, TS(2024, 3, 5, 18)),
+        ("600000", "2024-03-08", "weekly", "hfq", 50.0, 1, 3, TS(2024, 3, 8, 18)),
+        ("600000", "2024-03-29", "monthly", "hfq", 70.0, 1, 4, TS(2024, 3, 29, 18)),
+    ])
+    friday = load_jobs.refresh_bars(spark, feed, None, str(tmp_path / "a"), "2024-03-08")
+    weekly = [(r.trade_date, r.close) for r in friday.where("freq = 'weekly'").collect()]
+    assert weekly == [(dt.date(2024, 3, 8), 50.0)]
+    # a Tuesday: weeks are rebuilt from the stored daily bars, the month as well
+    tuesday = load_jobs.refresh_bars(spark, feed, None, str(tmp_path / "b"), "2024-03-05")
+    rows = {(r.freq, r.trade_date): (r.open, r.close, r.updated_at) for r in tuesday.collect()}
+    assert rows[("weekly", dt.date(2024, 3, 8))] == (10.0, 12.0, TS(2024, 3, 5, 18))
+    assert rows[("monthly", dt.date(2024, 3, 31))] == (10.0, 12.0, TS(2024, 3, 5, 18))
+    assert ("monthly", dt.date(2024, 3, 29)) not in rows
