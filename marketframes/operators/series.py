@@ -33,6 +33,18 @@ def _ordered(keys: Sequence[str], order: str):
     return Window.partitionBy(*keys).orderBy(order)
 
 
+def _running_back(keys: Sequence[str], order: str):
+    """Rows from the current one to the end of the key, as a running frame.
+
+    Spark evaluates a frame ending at the partition's end by recomputing it
+    for every row, which is quadratic in the series length; the same rows
+    taken in descending order form a running frame, computed in one pass.
+    The descending sort reuses the key partitioning (no second shuffle).
+    """
+    return (Window.partitionBy(*keys).orderBy(F.col(order).desc())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def _whole(keys: Sequence[str]):
     return Window.partitionBy(*keys)
 
@@ -65,8 +77,12 @@ def fill_backward(df: DataFrame, columns: str | Sequence[str], keys: Sequence[st
                   order: str = "trade_date", limit: int | None = None) -> DataFrame:
     """A null takes the nearest later non-null value of its key within ``limit`` rows."""
     _check_limit(limit)
-    w = _ordered(keys, order).rowsBetween(
-        Window.currentRow, Window.unboundedFollowing if limit is None else limit)
+    if limit is None:
+        w = _running_back(keys, order)
+        for c in _as_list(columns):
+            df = df.withColumn(c, F.last(F.col(c), ignorenulls=True).over(w))
+        return df
+    w = _ordered(keys, order).rowsBetween(Window.currentRow, limit)
     for c in _as_list(columns):
         df = df.withColumn(c, F.first(F.col(c), ignorenulls=True).over(w))
     return df
@@ -83,7 +99,7 @@ def _interpolated(c: str, pos: Column, w_before, w_after, limit: int | None) ->
     x = F.col(c)
     point = F.when(x.isNotNull(), F.struct(pos.alias("p"), x.alias("v")))
     prev = F.last(point, ignorenulls=True).over(w_before)
-    nxt = F.first(point, ignorenulls=True).over(w_after)
+    nxt = F.last(point, ignorenulls=True).over(w_after)
     linear = prev["v"] + (nxt["v"] - prev["v"]) * (pos - prev["p"]) / (nxt["p"] - prev["p"])
     filled = (F.when(x.isNotNull(), x)
               .when(prev.isNotNull() & nxt.isNotNull(), linear)
@@ -110,7 +126,7 @@ def fill_interpolate(df: DataFrame, columns: str | Sequence[str],
     out = df.withColumn(pos_name, F.row_number().over(w))
     pos = F.col(pos_name)
     before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    after = _running_back(keys, order)
     for c in _as_list(columns):
         out = out.withColumn(c, _interpolated(c, pos, before, after, limit))
     return out.drop(pos_name)
