@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.indicators import calculate_indicators, single_indicator
-from .bar_jobs import daily_bars
+from .bar_jobs import KEYED_BARS_CTE, daily_bars
 
 SERIES_COLUMNS = ("symbol", "trade_date", "open", "high", "low", "close", "volume")
 
@@ -29,6 +29,11 @@ def calculate_indicators_job(spark: SparkSession, root: str,
     return calculate_indicators(daily_series(spark, root), specs)
 
 
+def ma_job(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
+    """Moving average of the last ``n`` closes for every symbol."""
+    return single_indicator(daily_series(spark, root), "ma", {"timeperiod": n}, ["ma"])
+
+
 def ema_job(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
     return single_indicator(daily_series(spark, root), "ema", {"timeperiod": n}, ["ema"])
 
@@ -115,3 +120,20 @@ def index_indicator_panel_job(spark: SparkSession, root: str) -> DataFrame:
     series = bars.select("index_code", "trade_date", "close")
     return calculate_indicators(series, INDEX_PANEL_SPECS, keys=("index_code",),
                                 required=("close",))
+
+
+# Moving average of 30 closes from each symbol's first complete bar, null
+# until 30 rows have passed or while a null close lies in the frame.
+MA_SQL = f"""
+WITH {KEYED_BARS_CTE},
+s AS (SELECT symbol, trade_date, open, high, low, close, volume FROM bars
+      WHERE freq = 'daily' AND adjust = 'hfq'),
+st AS (SELECT symbol, min(trade_date) AS first_complete FROM s
+       WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+         AND volume IS NOT NULL GROUP BY symbol),
+k AS (SELECT s.* FROM s JOIN st USING (symbol) WHERE trade_date >= first_complete),
+w AS (SELECT symbol, trade_date, avg(close) OVER w30 AS m, count(close) OVER w30 AS n,
+             row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS rn
+      FROM k WINDOW w30 AS (PARTITION BY symbol ORDER BY trade_date ROWS 29 PRECEDING))
+SELECT symbol, trade_date, CASE WHEN rn >= 30 AND n = 30 THEN m END AS ma FROM w
+"""

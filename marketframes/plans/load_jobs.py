@@ -115,7 +115,8 @@ REFRESH_LOOKBACK = {"weekly": 90, "monthly": 180}
 
 
 def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None, target: str,
-                 as_of: str, lookback: dict[str, int] | None = None) -> DataFrame:
+                 as_of: str, lookback: dict[str, int] | None = None,
+                 force: bool = False) -> DataFrame:
     """The daily refresh of the stock bar table at ``target``.
 
     Daily bars are merged as landed.  For weeks and months, a refresh on a
@@ -124,7 +125,9 @@ def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None,
     or 180 (monthly) days from the stored daily bars, the window widened back
     to a whole period so no stored bar is replaced by a partial one.
     Rebuilt bars replace the stored bars of their window and carry the
-    latest landing of their daily rows as their stamps.
+    latest landing of their daily rows as their stamps.  ``force`` takes the
+    feed's weekly and monthly bars whatever the day.  Every landed row is
+    merged by landing order, so restated history is always picked up.
     """
     lookback = {**REFRESH_LOOKBACK, **(lookback or {})}
     rows = with_master_market(landed_bars(feed), master)
@@ -136,7 +139,7 @@ def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None,
 
     merge(rows.where(F.col("freq") == "daily"))
     for freq, label in (("weekly", week_end_friday), ("monthly", month_end)):
-        if _is_period_end(as_of, freq):
+        if force or _is_period_end(as_of, freq):
             merge(rows.where(F.col("freq") == freq))
             continue
         start = F.lit(_window_start(as_of, lookback[freq], freq).isoformat()).cast("date")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from marketframes.plans import bar_jobs, listing_jobs, master_jobs, merge_jobs
+from marketframes.plans import bar_jobs, indicator_jobs, listing_jobs, master_jobs, merge_jobs
 from oracle import assert_same_rows, duckdb_frame
 
 TWINS = [
@@ -26,6 +26,7 @@ TWINS = [
     (listing_jobs.lookback_filter_job, listing_jobs.LOOKBACK_ROWS_SQL),
     (listing_jobs.month_key_job, listing_jobs.MONTH_KEYS_SQL),
     (listing_jobs.scan_seat_detail_job, listing_jobs.SEAT_DETAIL_SQL),
+    (indicator_jobs.ma_job, indicator_jobs.MA_SQL),
     (master_jobs.build_security_master_job, master_jobs.SECURITY_MASTER_SQL),
     (master_jobs.attach_industry_job, master_jobs.INDUSTRY_BY_SYMBOL_SQL),
     (master_jobs.attach_concepts_job, master_jobs.CONCEPTS_BY_SYMBOL_SQL),
