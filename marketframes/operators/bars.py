@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import parse_trade_date
-from ..functions.codes import adjust_label, freq_label, nan_to_null
+from ..functions.codes import ADJUST_LABELS, FREQUENCIES, adjust_label, freq_label, nan_to_null
 from ..sources.feeds import BAR_MEASURES
 
 BAR_KEY = ("symbol", "trade_date", "freq", "adjust")
@@ -53,24 +53,59 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in columns])
 
 
-def keyed_bars(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def keyed_bars(feed: DataFrame, extra: Sequence[str] = (),
+               measures: Sequence[str] = BAR_MEASURES) -> DataFrame:
     """Keyed stock bars from the raw feed.
 
     Rows with a missing or impossible date are dropped, codes become labels
     and each (symbol, trade_date, freq, adjust) keeps its latest landing by
-    (landed_at, batch_id, line_no).  NaN measures become null.  ``extra`` names further feed columns to
-    carry (for example ``landed_at``).
+    (landed_at, batch_id, line_no).  NaN measures become null.  ``measures``
+    names the measures to keep (Catalyst cannot prune fields of the picked
+    row, so a job asks only for what it uses and the scan reads only those
+    columns); ``extra`` names further feed columns to carry (for example
+    ``landed_at``).
     """
     labelled = label_feed(with_real_dates(feed))
     for name, dtype in labelled.dtypes:
-        if name in BAR_MEASURES and dtype == "double":
+        if name in measures and dtype == "double":
             labelled = labelled.withColumn(name, nan_to_null(name))
-    keep = list(BAR_MEASURES) + [c for c in extra if c not in BAR_MEASURES]
+    keep = list(measures) + [c for c in extra if c not in measures]
     cols = list(dict.fromkeys(keep + list(LANDING_ORDER)))
     out = latest_per_key(labelled.select(*BAR_KEY, *cols), BAR_KEY, LANDING_ORDER, cols)
     return out.select(*BAR_KEY, *keep)
 
 
+def raw_code_filter(freq: str | None = None, adjust: str | None = None,
+                    unknown_adjust: str = "hfq") -> Column:
+    """A predicate on the raw request codes equal to ``freq_label == freq`` and
+    ``adjust_label == adjust``.
+
+    Written with plain comparisons, ``IN`` and null tests on the landed
+    columns, so Parquet can skip row groups and files by their statistics
+    (landed files are mostly one request code each).
+    """
+    cond = F.lit(True)
+    period, code = F.col("period"), F.col("adjust")
+    if freq is not None:
+        if freq == "daily":
+            others = [f for f in FREQUENCIES if f != "daily"]
+            cond &= period.isNull() | ~period.isin(*others)
+        elif freq in FREQUENCIES:
+            cond &= period == F.lit(freq)
+        else:
+            cond &= F.lit(False)
+    if adjust is not None:
+        named = [c for c, label in ADJUST_LABELS.items() if label == adjust]
+        if adjust == unknown_adjust:
+            others = [c for c, label in ADJUST_LABELS.items() if label != adjust]
+            cond &= code.isNull() | ~code.isin(*others)
+        elif named:
+            cond &= code.isin(*named)
+        else:
+            cond &= F.lit(False)
+    return cond
+
+
 def select_series(bars: DataFrame, freq: str = "daily", adjust: str = "hfq") -> DataFrame:
     """The bars of one frequency and adjust type."""
     return bars.where((F.col("freq") == freq) & (F.col("adjust") == adjust))

@@ -17,9 +17,9 @@ from ..functions.calendar import (count_months, count_weeks, is_month_end, is_we
                                   month_end, parse_trade_date, week_end_friday)
 from ..functions.codes import adjust_label, freq_label, nan_to_null
 from ..functions.numeric import bar_metrics
-from ..operators.bars import keyed_bars, select_series, with_real_dates
+from ..operators.bars import keyed_bars, raw_code_filter, select_series, with_real_dates
 from ..operators.rollups import resample, rollup_monthly, rollup_range, rollup_weekly
-from ..sources.feeds import read_feed
+from ..sources.feeds import BAR_MEASURES, read_feed
 
 
 def nan_as_null_sql(column: str) -> str:
@@ -88,24 +88,37 @@ WEEKLY_BARS_SQL = _period_rollup_sql(
 MONTHLY_BARS_SQL = _period_rollup_sql("CAST(last_day(trade_date) AS DATE)", "monthly")
 
 
-def stock_bars(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFrame:
-    """Keyed stock bars of the landed feed under ``root``."""
-    return keyed_bars(read_feed(spark, root, "stock_bar_feed"), extra)
+def stock_bars(spark: SparkSession, root: str, extra: Sequence[str] = (),
+               freq: str | None = None, adjust: str | None = None,
+               measures: Sequence[str] = BAR_MEASURES) -> DataFrame:
+    """Keyed stock bars of the landed feed under ``root``.
+
+    ``freq`` and ``adjust`` select one frequency and adjust type on the raw
+    request codes before deduplication, so the selection reaches the scan.
+    """
+    feed = read_feed(spark, root, "stock_bar_feed")
+    if freq is not None or adjust is not None:
+        feed = feed.where(raw_code_filter(freq, adjust))
+    return keyed_bars(feed, extra, measures)
+
+
+ROLLUP_MEASURES = ("open", "close", "high", "low", "volume", "amount", "turnover")
 
 
-def daily_bars(spark: SparkSession, root: str, adjust: str | None = None) -> DataFrame:
-    bars = stock_bars(spark, root).where(F.col("freq") == "daily")
-    return bars if adjust is None else bars.where(F.col("adjust") == adjust)
+def daily_bars(spark: SparkSession, root: str, adjust: str | None = None,
+               measures: Sequence[str] = BAR_MEASURES) -> DataFrame:
+    """Keyed daily bars, of one adjust type when ``adjust`` is given."""
+    return stock_bars(spark, root, freq="daily", adjust=adjust, measures=measures)
 
 
 def rollup_weekly_job(spark: SparkSession, root: str) -> DataFrame:
     """Weekly bars for every symbol and adjust type from the daily bars."""
-    return rollup_weekly(daily_bars(spark, root))
+    return rollup_weekly(daily_bars(spark, root, measures=ROLLUP_MEASURES))
 
 
 def rollup_monthly_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly bars for every symbol and adjust type from the daily bars."""
-    return rollup_monthly(daily_bars(spark, root))
+    return rollup_monthly(daily_bars(spark, root, measures=ROLLUP_MEASURES))
 
 
 # Period bars over a date range, ends taken as stored, half-away rounding.
@@ -137,12 +150,12 @@ RANGE_WEEKLY_BARS_SQL = _range_rollup_sql("2024-01-01", "2024-12-31", "weekly")
 def rollup_range_job(spark: SparkSession, root: str, start: str = "2024-01-01",
                      end: str = "2024-12-31", period: str = "weekly") -> DataFrame:
     """Weekly (Monday-to-Sunday, labelled Friday) or monthly bars for a date range."""
-    return rollup_range(daily_bars(spark, root), start, end, period)
+    return rollup_range(daily_bars(spark, root, measures=ROLLUP_MEASURES), start, end, period)
 
 
 def resample_job(spark: SparkSession, root: str, rule: str = "week") -> DataFrame:
     """Backward-adjusted daily bars resampled to ``rule`` with empty buckets kept."""
-    return resample(daily_bars(spark, root, "hfq"), rule)
+    return resample(daily_bars(spark, root, "hfq", ROLLUP_MEASURES), rule)
 
 
 # Latest stored daily backward-adjusted bar date per symbol.
@@ -161,7 +174,8 @@ def latest_dates(bars: DataFrame, adjust: str = "hfq", freq: str = "daily") -> D
 
 def latest_dates_job(spark: SparkSession, root: str, adjust: str = "hfq",
                      freq: str = "daily") -> DataFrame:
-    return latest_dates(stock_bars(spark, root), adjust, freq)
+    return latest_dates(stock_bars(spark, root, freq=freq, adjust=adjust, measures=()),
+                        adjust, freq)
 
 
 def scan_bars(bars: DataFrame, symbol: str, freq: str = "daily", adjust: str = "hfq",
@@ -244,7 +258,8 @@ def scan_recent_bars(bars: DataFrame, as_of: str = "2024-12-31", days: int = 90,
 
 def scan_recent_bars_job(spark: SparkSession, root: str, as_of: str = "2024-12-31",
                          days: int = 90) -> DataFrame:
-    return scan_recent_bars(stock_bars(spark, root), as_of, days)
+    return scan_recent_bars(stock_bars(spark, root, freq="daily", measures=("close",)), as_of,
+                            days)
 
 
 def bar_metrics_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.indicators import calculate_indicators, single_indicator
-from .bar_jobs import KEYED_BARS_CTE, daily_bars
+from .bar_jobs import KEYED_BARS_CTE, ROLLUP_MEASURES, daily_bars
 
 SERIES_COLUMNS = ("symbol", "trade_date", "open", "high", "low", "close", "volume")
 
 
 def daily_series(spark: SparkSession, root: str) -> DataFrame:
     """Keyed daily backward-adjusted bars: symbol, date and OHLCV (volume as double)."""
-    bars = daily_bars(spark, root, "hfq")
+    bars = daily_bars(spark, root, "hfq", ("open", "high", "low", "close", "volume"))
     return bars.select(*SERIES_COLUMNS[:-1], F.col("volume").cast("double").alias("volume"))
 
 
@@ -90,7 +90,7 @@ def weekly_indicator_panel_job(spark: SparkSession, root: str) -> DataFrame:
     """
     from ..operators.rollups import rollup_weekly
 
-    weekly = rollup_weekly(daily_bars(spark, root, "hfq"))
+    weekly = rollup_weekly(daily_bars(spark, root, "hfq", ROLLUP_MEASURES))
     series = weekly.select(*SERIES_COLUMNS[:-1], F.col("volume").cast("double").alias("volume"))
     panel = calculate_indicators(series)
     return panel.select("symbol", "trade_date", *WEEKLY_PANEL_COLUMNS)

@@ -26,7 +26,7 @@ KEYS = ("symbol",)
 
 def close_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily backward-adjusted closes of every symbol, nulls kept."""
-    return daily_bars(spark, root, "hfq").select("symbol", "trade_date", "close")
+    return daily_bars(spark, root, "hfq", ("close",)).select("symbol", "trade_date", "close")
 
 
 def fill_forward_job(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def combine_indicators_job(spark: SparkSession, root: str,
     All three inputs are columns of the same bar rows, so every date holds
     all of them and alignment keeps every row.
     """
-    bars = daily_bars(spark, root, "hfq").select(
+    bars = daily_bars(spark, root, "hfq", tuple(columns)).select(
         "symbol", "trade_date", *[F.col(c).cast("double").alias(c) for c in columns])
     return combine_scaled(bars, columns, weights, KEYS).select("symbol", "trade_date", "combined")
 
