@@ -517,6 +517,31 @@ def staged_bulk_load(spark: SparkSession, staged: DataFrame, target: str) -> Dat
     return read_table(spark, target, STOCK_BAR_TABLE).select(*BAR_KEY, *BAR_MEASURES, "market")
 
 
+# ---------------------------------------------------------------------------
+# Holder-cost (chip) distribution.
+
+def load_chip_distribution(spark: SparkSession, chips: DataFrame, universe: DataFrame,
+                           target: str) -> DataFrame:
+    """Replace the chip distribution table at ``target`` with the rows of listed symbols.
+
+    ``chips`` holds landed rows of every symbol, already tagged with their
+    symbol; rows of symbols outside ``universe`` (the spot list) are left
+    out by a semi join.  The table is replaced whole, partitioned by month
+    of trade date, with NaN stored as null.
+    """
+    listed = chips.join(universe.select("symbol").distinct(), "symbol", "left_semi")
+    rows = listed.withColumn("year_month", month_key("trade_date"))
+    clean = rows.select(*[nan_to_null(f.name).alias(f.name)
+                          if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
+                          for f in rows.schema.fields])
+    schema = clean.schema
+    write_table_whole = clean.hint("rebalance", "year_month")
+    (write_table_whole.sortWithinPartitions("year_month", "symbol", "trade_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year_month").parquet(target))
+    return read_table(spark, target, schema).drop("year_month")
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL.
 
