@@ -32,7 +32,10 @@ from ..sources.feeds import BAR_MEASURES, FEED_SCHEMAS, read_feed
 from ..sources.tables import (merge_into_table, merge_whole_table, overwrite_snapshot,
                               read_table, replace_table_rows)
 
-BAR_PARTITIONS = ("adjust", "market", "freq")
+# Bar tables are routed by adjust type, market and frequency, then by the
+# year of the bar date, so a merge of recent bars rewrites this year's
+# partitions rather than the whole history of each route.
+BAR_PARTITIONS = ("adjust", "market", "freq", "trade_year")
 AUDIT = ("created_at", "updated_at")
 _FEED = FEED_SCHEMAS["stock_bar_feed"]
 STOCK_BAR_TABLE = T.StructType(
@@ -41,7 +44,8 @@ STOCK_BAR_TABLE = T.StructType(
     + [T.StructField(m, _FEED[m].dataType) for m in BAR_MEASURES]
     + [T.StructField("landed_at", T.TimestampType()), T.StructField("batch_id", T.LongType()),
        T.StructField("line_no", T.LongType()), T.StructField("created_at", T.TimestampType()),
-       T.StructField("updated_at", T.TimestampType()), T.StructField("market", T.StringType())])
+       T.StructField("updated_at", T.TimestampType()), T.StructField("market", T.StringType()),
+       T.StructField("trade_year", T.StringType())])
 STOCK_BAR_OUTPUT = (*BAR_KEY, *BAR_MEASURES, "market", *AUDIT)
 
 
@@ -54,21 +58,25 @@ def landed_bars(feed: DataFrame) -> DataFrame:
     return rows.select(*BAR_KEY, *BAR_MEASURES, *LANDING_ORDER)
 
 
-def with_master_market(rows: DataFrame, master: DataFrame | None) -> DataFrame:
-    """Add each row's market: the master's, else the symbol-prefix rule.
+def with_bar_partitions(rows: DataFrame, master: DataFrame | None) -> DataFrame:
+    """Add each row's market and bar year, the partition keys of bar tables.
 
-    The master holds one row per listed security, so it is joined by
-    symbol (broadcast once its size is checked); delisted symbols absent
-    from it fall back to the prefix rule, which the master itself follows.
+    The market is the master's, else the symbol-prefix rule.  The master
+    holds one row per listed security, so it is joined by symbol (broadcast
+    once its size is checked); delisted symbols absent from it fall back to
+    the prefix rule, which the master itself follows.
     """
     fallback = classify_market("symbol")
     if master is None:
-        return rows.withColumn("market", fallback)
-    markets = broadcast_if_small(master.select("symbol", F.col("market").alias("_master_market"))
-                                 .dropDuplicates(["symbol"]))
-    return (rows.join(markets, "symbol", "left")
-            .withColumn("market", F.coalesce(F.col("_master_market"), fallback))
-            .drop("_master_market"))
+        out = rows.withColumn("market", fallback)
+    else:
+        markets = broadcast_if_small(
+            master.select("symbol", F.col("market").alias("_master_market"))
+            .dropDuplicates(["symbol"]))
+        out = (rows.join(markets, "symbol", "left")
+               .withColumn("market", F.coalesce(F.col("_master_market"), fallback))
+               .drop("_master_market"))
+    return out.withColumn("trade_year", F.date_format("trade_date", "yyyy"))
 
 
 def load_stock_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None,
@@ -78,9 +86,9 @@ def load_stock_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | No
     Rows with a missing or impossible date are dropped.  Per key the latest
     landing wins against the batch and the stored row alike; ``created_at``
     is the key's first landing and ``updated_at`` the kept row's landing.
-    The table is partitioned by adjust, market and freq.
+    The table is partitioned by adjust, market, freq and year.
     """
-    batch = with_master_market(landed_bars(feed), master)
+    batch = with_bar_partitions(landed_bars(feed), master)
     columns = [c for c in STOCK_BAR_TABLE.names if c not in (*LANDING_ORDER, *AUDIT)]
     merge_into_table(spark, target, batch, STOCK_BAR_TABLE, BAR_PARTITIONS,
                      lambda cur, b: merge_latest(cur, b, BAR_KEY, LANDING_ORDER, columns))
@@ -130,7 +138,7 @@ def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None,
     merged by landing order, so restated history is always picked up.
     """
     lookback = {**REFRESH_LOOKBACK, **(lookback or {})}
-    rows = with_master_market(landed_bars(feed), master)
+    rows = with_bar_partitions(landed_bars(feed), master)
     columns = [c for c in STOCK_BAR_TABLE.names if c not in (*LANDING_ORDER, *AUDIT)]
 
     def merge(batch: DataFrame) -> None:
@@ -148,7 +156,8 @@ def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None,
                  .where((F.col("freq") == "daily") & F.col("trade_date").between(start, end)))
         rebuilt = rollup_bars(daily, label, freq, ("symbol", "adjust", "market"),
                               extra=[F.max("updated_at").alias("landed_at")])
-        rebuilt = (rebuilt.withColumn("batch_id", F.lit(None).cast("long"))
+        rebuilt = (rebuilt.withColumn("trade_year", F.date_format("trade_date", "yyyy"))
+                   .withColumn("batch_id", F.lit(None).cast("long"))
                    .withColumn("line_no", F.lit(None).cast("long"))
                    .withColumn("created_at", F.col("landed_at"))
                    .withColumn("updated_at", F.col("landed_at")))
@@ -159,7 +168,8 @@ def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None,
             return (current.where(~stale)
                     .unionByName(rebuilt.select(*STOCK_BAR_TABLE.names)))
 
-        touched = (read_table(spark, target, STOCK_BAR_TABLE).where(F.col("freq") == freq)
+        touched = (read_table(spark, target, STOCK_BAR_TABLE)
+                   .where((F.col("freq") == freq) & F.col("trade_date").between(lo, hi))
                    .select(*BAR_PARTITIONS)
                    .unionByName(rebuilt.select(*BAR_PARTITIONS)).distinct())
         replace_table_rows(spark, target, STOCK_BAR_TABLE, BAR_PARTITIONS, touched, rewrite)
@@ -510,7 +520,7 @@ def staged_bulk_load(spark: SparkSession, staged: DataFrame, target: str) -> Dat
     for m in BAR_MEASURES:
         if m != "volume":
             rows = rows.withColumn(m, nan_to_null(m))
-    batch = with_master_market(rows.select(*BAR_KEY, *BAR_MEASURES, *LANDING_ORDER), None)
+    batch = with_bar_partitions(rows.select(*BAR_KEY, *BAR_MEASURES, *LANDING_ORDER), None)
     columns = [c for c in STOCK_BAR_TABLE.names if c not in (*LANDING_ORDER, *AUDIT)]
     merge_into_table(spark, target, batch, STOCK_BAR_TABLE, BAR_PARTITIONS,
                      lambda cur, b: merge_latest(cur, b, BAR_KEY, LANDING_ORDER, columns))

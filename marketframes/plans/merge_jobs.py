@@ -27,7 +27,7 @@ from ..sources.feeds import BAR_MEASURES, FEED_SCHEMAS, read_feed
 from ..sources.tables import merge_into_table, read_table, replace_table_rows, write_table
 
 CUTOFF = "2024-01-01"
-BAR_PARTITIONS = ("adjust", "market", "freq")
+BAR_PARTITIONS = ("adjust", "market", "freq", "trade_year")
 BAR_OUTPUT = BAR_KEY + ("open", "close", "high", "low", "volume", "amount", "amplitude",
                         "pct_change", "change", "turnover")
 _FEED = FEED_SCHEMAS["stock_bar_feed"]
@@ -35,7 +35,7 @@ BAR_TABLE_SCHEMA = T.StructType(
     [T.StructField("symbol", T.StringType()), T.StructField("trade_date", T.DateType()),
      T.StructField("freq", T.StringType()), T.StructField("adjust", T.StringType())]
     + [T.StructField(m, _FEED[m].dataType) for m in BAR_MEASURES]
-    + [T.StructField("market", T.StringType())])
+    + [T.StructField("market", T.StringType()), T.StructField("trade_year", T.StringType())])
 
 
 def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +59,9 @@ def stored_and_batch(spark: SparkSession, root: str,
 
 
 def _with_market(df: DataFrame) -> DataFrame:
-    return df.withColumn("market", classify_market("symbol"))
+    """Add the partition keys of the bar table: market by prefix and bar year."""
+    return (df.withColumn("market", classify_market("symbol"))
+            .withColumn("trade_year", F.date_format("trade_date", "yyyy")))
 
 
 def _stored_table(spark: SparkSession, stored: DataFrame, name: str) -> str:
@@ -142,14 +144,16 @@ def replace_range_job(spark: SparkSession, root: str, freq: str = "weekly",
         new_rows = current.where(in_range).withColumn("close", F.round("close", 1))
         return replace_range(current, new_rows, freq, start, end)
 
-    touched = read_table(spark, path, BAR_TABLE_SCHEMA).where(F.col("freq") == freq)
+    touched = read_table(spark, path, BAR_TABLE_SCHEMA).where(
+        (F.col("freq") == freq)
+        & F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     replace_table_rows(spark, path, BAR_TABLE_SCHEMA, BAR_PARTITIONS,
                        touched.select(*BAR_PARTITIONS), rewrite)
     return _read_bars(spark, path)
 
 
 def write_partitioned_job(spark: SparkSession, root: str) -> DataFrame:
-    """Keyed bars with market, written partitioned by adjust, market and freq, read back."""
+    """Keyed bars with market, written partitioned by adjust, market, freq and year, read back."""
     path = _stored_table(spark, keyed_bar_rows(spark, root), "bars-partitioned")
     return read_table(spark, path, BAR_TABLE_SCHEMA).select(*BAR_OUTPUT, "market")
 

@@ -1,7 +1,7 @@
 """Keyed Parquet tables: write, read back, merge a batch, drop emptied partitions.
 
 A table is a folder of Parquet files partitioned by a few low-cardinality
-columns (for bars: adjust, market, freq).  Merges read only the partitions
+columns (for bars: adjust, market, freq, year).  Merges read only the partitions
 the batch touches (a semi join on the batch's partition values, which Spark
 turns into partition pruning), compute the new contents, cut the lineage
 with ``checkpoint()`` into the session's shared checkpoint folder, and then
