@@ -93,8 +93,8 @@ def load_index_bars(spark: SparkSession, root: str, target: str) -> DataFrame:
     """
     feed = read_feed(spark, root, "index_bar_feed")
     rows = keyed_index_bars(feed, read_feed(spark, root, "index_catalog"))
-    write_table(rows.sortWithinPartitions("freq", "index_code", "trade_date"), target, ("freq",),
-                mode="overwrite", static=True)
+    write_table(rows, target, ("freq",), mode="overwrite", static=True,
+                sort_by=("index_code", "trade_date"))
     return read_table(spark, target).select(*INDEX_KEY, "index_name", *BAR_MEASURES)
 
 
@@ -114,8 +114,8 @@ def load_industry_bars_job(spark: SparkSession, root: str, target: str | None =
     """The keyed industry bar table, partitioned by frequency and adjust type."""
     target = target or scratch_path(spark, "industry-bars")
     rows = keyed_industry_bars(read_feed(spark, root, "industry_bar_feed"))
-    write_table(rows.sortWithinPartitions("freq", "adjust", "industry", "trade_date"), target,
-                ("freq", "adjust"), mode="overwrite", static=True)
+    write_table(rows, target, ("freq", "adjust"), mode="overwrite", static=True,
+                sort_by=("industry", "trade_date"))
     return read_table(spark, target).select(*INDUSTRY_KEY, *BAR_MEASURES)
 
 
@@ -130,8 +130,8 @@ def load_industry_flow_job(spark: SparkSession, root: str, target: str | None =
     target = target or scratch_path(spark, "industry-flow")
     rows = (keyed_industry_flow(read_feed(spark, root, "industry_flow_feed"))
             .withColumn("year_month", F.date_format("trade_date", "yyyyMM")))
-    write_table(rows.sortWithinPartitions("year_month", "industry", "trade_date"), target,
-                ("year_month",), mode="overwrite", static=True)
+    write_table(rows, target, ("year_month",), mode="overwrite", static=True,
+                sort_by=("industry", "trade_date"))
     return read_table(spark, target).select(*FLOW_KEY, *FLOW_COLUMNS)
 
 

@@ -30,7 +30,7 @@ from ..operators.rollups import rollup_bars
 from ..session import scratch_path
 from ..sources.feeds import BAR_MEASURES, FEED_SCHEMAS, read_feed
 from ..sources.tables import (merge_into_table, merge_whole_table, overwrite_snapshot,
-                              read_table, replace_table_rows)
+                              read_table, replace_table_rows, write_table)
 
 # Bar tables are routed by adjust type, market and frequency, then by the
 # year of the bar date, so a merge of recent bars rewrites this year's
@@ -544,12 +544,9 @@ def load_chip_distribution(spark: SparkSession, chips: DataFrame, universe: Data
     clean = rows.select(*[nan_to_null(f.name).alias(f.name)
                           if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
                           for f in rows.schema.fields])
-    schema = clean.schema
-    write_table_whole = clean.hint("rebalance", "year_month")
-    (write_table_whole.sortWithinPartitions("year_month", "symbol", "trade_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("year_month").parquet(target))
-    return read_table(spark, target, schema).drop("year_month")
+    write_table(clean, target, ("year_month",), mode="overwrite", static=True,
+                sort_by=("symbol", "trade_date"))
+    return read_table(spark, target, clean.schema).drop("year_month")
 
 
 # ---------------------------------------------------------------------------

@@ -45,7 +45,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite", static: bool = False) -> None:
+                mode: str = "overwrite", static: bool = False,
+                sort_by: Sequence[str] = ()) -> None:
     """Write ``df`` to ``path``.
 
     An overwrite replaces only the partitions written, or with ``static``
@@ -53,10 +54,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     columns first: AQE then gathers each table partition into few tasks,
     coalescing small ones and splitting large or skewed ones, so the table
     gets a few right-sized files per partition instead of one small file
-    per task and partition.
+    per task and partition.  ``sort_by`` orders rows within each file (after
+    the rebalance), so Parquet statistics let readers skip row groups.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode",
                                         "static" if static else "dynamic")
     if partition_by:
