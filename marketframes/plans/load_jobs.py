@@ -36,6 +36,7 @@ from ..sources.tables import (merge_into_table, merge_whole_table, overwrite_sna
 # year of the bar date, so a merge of recent bars rewrites this year's
 # partitions rather than the whole history of each route.
 BAR_PARTITIONS = ("adjust", "market", "freq", "trade_year")
+BAR_SORT = ("symbol", "trade_date")
 AUDIT = ("created_at", "updated_at")
 _FEED = FEED_SCHEMAS["stock_bar_feed"]
 STOCK_BAR_TABLE = T.StructType(
@@ -91,7 +92,8 @@ def load_stock_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | No
     batch = with_bar_partitions(landed_bars(feed), master)
     columns = [c for c in STOCK_BAR_TABLE.names if c not in (*LANDING_ORDER, *AUDIT)]
     merge_into_table(spark, target, batch, STOCK_BAR_TABLE, BAR_PARTITIONS,
-                     lambda cur, b: merge_latest(cur, b, BAR_KEY, LANDING_ORDER, columns))
+                     lambda cur, b: merge_latest(cur, b, BAR_KEY, LANDING_ORDER, columns),
+                     BAR_SORT)
     return read_table(spark, target, STOCK_BAR_TABLE)
 
 
@@ -143,7 +145,8 @@ def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None,
 
     def merge(batch: DataFrame) -> None:
         merge_into_table(spark, target, batch, STOCK_BAR_TABLE, BAR_PARTITIONS,
-                         lambda cur, b: merge_latest(cur, b, BAR_KEY, LANDING_ORDER, columns))
+                         lambda cur, b: merge_latest(cur, b, BAR_KEY, LANDING_ORDER, columns),
+                         BAR_SORT)
 
     merge(rows.where(F.col("freq") == "daily"))
     for freq, label in (("weekly", week_end_friday), ("monthly", month_end)):
@@ -172,7 +175,8 @@ def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None,
                    .where((F.col("freq") == freq) & F.col("trade_date").between(lo, hi))
                    .select(*BAR_PARTITIONS)
                    .unionByName(rebuilt.select(*BAR_PARTITIONS)).distinct())
-        replace_table_rows(spark, target, STOCK_BAR_TABLE, BAR_PARTITIONS, touched, rewrite)
+        replace_table_rows(spark, target, STOCK_BAR_TABLE, BAR_PARTITIONS, touched, rewrite,
+                           BAR_SORT)
     return read_table(spark, target, STOCK_BAR_TABLE)
 
 
@@ -523,7 +527,8 @@ def staged_bulk_load(spark: SparkSession, staged: DataFrame, target: str) -> Dat
     batch = with_bar_partitions(rows.select(*BAR_KEY, *BAR_MEASURES, *LANDING_ORDER), None)
     columns = [c for c in STOCK_BAR_TABLE.names if c not in (*LANDING_ORDER, *AUDIT)]
     merge_into_table(spark, target, batch, STOCK_BAR_TABLE, BAR_PARTITIONS,
-                     lambda cur, b: merge_latest(cur, b, BAR_KEY, LANDING_ORDER, columns))
+                     lambda cur, b: merge_latest(cur, b, BAR_KEY, LANDING_ORDER, columns),
+                     BAR_SORT)
     return read_table(spark, target, STOCK_BAR_TABLE).select(*BAR_KEY, *BAR_MEASURES, "market")
 
 

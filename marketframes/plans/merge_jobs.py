@@ -28,6 +28,9 @@ from ..sources.tables import merge_into_table, read_table, replace_table_rows, w
 
 CUTOFF = "2024-01-01"
 BAR_PARTITIONS = ("adjust", "market", "freq", "trade_year")
+# Rows are ordered by symbol and date within each file, so a scan of a few
+# symbols or dates skips row groups by their statistics.
+BAR_SORT = ("symbol", "trade_date")
 BAR_OUTPUT = BAR_KEY + ("open", "close", "high", "low", "volume", "amount", "amplitude",
                         "pct_change", "change", "turnover")
 _FEED = FEED_SCHEMAS["stock_bar_feed"]
@@ -66,7 +69,8 @@ def _with_market(df: DataFrame) -> DataFrame:
 
 def _stored_table(spark: SparkSession, stored: DataFrame, name: str) -> str:
     path = scratch_path(spark, name)
-    write_table(_with_market(stored).select(*BAR_TABLE_SCHEMA.names), path, BAR_PARTITIONS)
+    write_table(_with_market(stored).select(*BAR_TABLE_SCHEMA.names), path, BAR_PARTITIONS,
+                sort_by=BAR_SORT)
     return path
 
 
@@ -80,7 +84,7 @@ def upsert_job(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFram
     stored, batch = stored_and_batch(spark, root, cutoff)
     path = _stored_table(spark, stored, "bars-upsert")
     merge_into_table(spark, path, _with_market(batch), BAR_TABLE_SCHEMA, BAR_PARTITIONS,
-                     lambda cur, b: upsert(cur, b, BAR_KEY, LANDING_ORDER))
+                     lambda cur, b: upsert(cur, b, BAR_KEY, LANDING_ORDER), BAR_SORT)
     return _read_bars(spark, path)
 
 
@@ -90,7 +94,8 @@ def upsert_selected_job(spark: SparkSession, root: str, cutoff: str = CUTOFF,
     stored, batch = stored_and_batch(spark, root, cutoff)
     path = _stored_table(spark, stored, "bars-upsert-selected")
     merge_into_table(spark, path, _with_market(batch), BAR_TABLE_SCHEMA, BAR_PARTITIONS,
-                     lambda cur, b: upsert_selected(cur, b, BAR_KEY, LANDING_ORDER, columns))
+                     lambda cur, b: upsert_selected(cur, b, BAR_KEY, LANDING_ORDER, columns),
+                     BAR_SORT)
     return _read_bars(spark, path)
 
 
@@ -99,7 +104,7 @@ def insert_missing_job(spark: SparkSession, root: str, cutoff: str = CUTOFF) ->
     stored, batch = stored_and_batch(spark, root, cutoff)
     path = _stored_table(spark, stored, "bars-insert-missing")
     merge_into_table(spark, path, _with_market(batch), BAR_TABLE_SCHEMA, BAR_PARTITIONS,
-                     lambda cur, b: insert_missing(cur, b, BAR_KEY, LANDING_ORDER))
+                     lambda cur, b: insert_missing(cur, b, BAR_KEY, LANDING_ORDER), BAR_SORT)
     return _read_bars(spark, path)
 
 
@@ -115,7 +120,7 @@ def append_strict_job(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> D
     rows = _with_market(batch).select(*BAR_TABLE_SCHEMA.names)
     try:
         merge_into_table(spark, path, rows, BAR_TABLE_SCHEMA, BAR_PARTITIONS,
-                         lambda cur, b: append_strict(cur, b, BAR_KEY))
+                         lambda cur, b: append_strict(cur, b, BAR_KEY), BAR_SORT)
     except DuplicateKeyError as exc:
         warnings.warn(f"strict append rejected: {exc}", stacklevel=2)
     return _read_bars(spark, path)
@@ -148,7 +153,7 @@ def replace_range_job(spark: SparkSession, root: str, freq: str = "weekly",
         (F.col("freq") == freq)
         & F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     replace_table_rows(spark, path, BAR_TABLE_SCHEMA, BAR_PARTITIONS,
-                       touched.select(*BAR_PARTITIONS), rewrite)
+                       touched.select(*BAR_PARTITIONS), rewrite, BAR_SORT)
     return _read_bars(spark, path)
 
 

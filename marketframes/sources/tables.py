@@ -107,7 +107,8 @@ def drop_partitions(spark: SparkSession, path: str, schema: T.StructType,
 
 def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, schema: T.StructType,
                      partition_by: Sequence[str],
-                     merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+                     merge: Callable[[DataFrame, DataFrame], DataFrame],
+                     sort_by: Sequence[str] = ()) -> None:
     """Merge ``batch`` into the table at ``path`` with ``merge(current, batch)``.
 
     Only partitions holding batch rows are read and rewritten.  Partitions
@@ -116,20 +117,21 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, schema: T
     if not table_exists(spark, path):
         empty = spark.createDataFrame([], schema)
         merged = merge(empty, batch)
-        write_table(merged.select(*schema.names), path, partition_by)
+        write_table(merged.select(*schema.names), path, partition_by, sort_by=sort_by)
         return
     checkpoint_root(spark)
     current = _touched(read_table(spark, path, schema), batch, partition_by)
     merged = merge(current, batch).select(*schema.names).checkpoint(eager=True)
     before = {tuple(r) for r in current.select(*partition_by).distinct().collect()}
     after = {tuple(r) for r in merged.select(*partition_by).distinct().collect()}
-    write_table(merged, path, partition_by)
+    write_table(merged, path, partition_by, sort_by=sort_by)
     drop_partitions(spark, path, schema, partition_by, sorted(before - after))
 
 
 def replace_table_rows(spark: SparkSession, path: str, schema: T.StructType,
                        partition_by: Sequence[str], touched: DataFrame,
-                       rewrite: Callable[[DataFrame], DataFrame]) -> None:
+                       rewrite: Callable[[DataFrame], DataFrame],
+                       sort_by: Sequence[str] = ()) -> None:
     """Rewrite the partitions named by ``touched`` (a frame of partition values).
 
     ``rewrite`` maps those partitions' current rows to their new rows;
@@ -140,7 +142,7 @@ def replace_table_rows(spark: SparkSession, path: str, schema: T.StructType,
     new = rewrite(current).select(*schema.names).checkpoint(eager=True)
     before = {tuple(r) for r in current.select(*partition_by).distinct().collect()}
     after = {tuple(r) for r in new.select(*partition_by).distinct().collect()}
-    write_table(new, path, partition_by)
+    write_table(new, path, partition_by, sort_by=sort_by)
     drop_partitions(spark, path, schema, partition_by, sorted(before - after))
 
 
