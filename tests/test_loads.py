@@ -134,3 +134,19 @@ def test_refresh_takes_feed_bars_on_period_ends_else_rebuilds(spark, tmp_path):
     assert rows[("weekly", dt.date(2024, 3, 8))] == (10.0, 12.0, TS(2024, 3, 5, 18))
     assert rows[("monthly", dt.date(2024, 3, 31))] == (10.0, 12.0, TS(2024, 3, 5, 18))
     assert ("monthly", dt.date(2024, 3, 29)) not in rows
+
+
+def test_incremental_loads_equal_one_full_load(spark, sf_small, tmp_path):
+    from marketframes.sources.feeds import read_feed
+    feed = read_feed(spark, sf_small, "stock_bar_feed")
+    cut = feed.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
+    full = load_jobs.load_stock_bars(spark, feed, None, str(tmp_path / "full"))
+    steps = str(tmp_path / "steps")
+    load_jobs.load_stock_bars(spark, feed.where(F.col("landed_at") >= cut), None, steps)
+    stepped = load_jobs.load_stock_bars(spark, feed.where(F.col("landed_at") < cut), None, steps)
+    cols = list(load_jobs.STOCK_BAR_OUTPUT)
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    assert rows(stepped) == rows(full)

@@ -61,3 +61,18 @@ def test_resample_keeps_empty_weeks(spark):
                                            dt.date(2024, 1, 21), dt.date(2024, 1, 28)]
     assert out[1].open is None and out[1].volume == 0 and out[1].amount == 0.0
     assert out[0].volume == 30
+
+
+def test_results_ignore_partition_count(spark, sf_small):
+    from marketframes.plans import series_jobs
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("2", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            weekly = bar_jobs.rollup_weekly_job(spark, sf_small).collect()
+            filled = series_jobs.fill_interpolate_job(spark, sf_small).collect()
+            results.append((sorted(map(tuple, weekly)), sorted(map(tuple, filled))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
