@@ -380,3 +380,49 @@ SELECT symbol,
        """ + nan_as_null_sql("turnover") + """ AS turnover, batch_id, line_no
 FROM stock_bar_feed
 """
+
+
+# Daily backward-adjusted bars of the most often landed symbol (ties to the smallest).
+SCAN_BARS_SQL = f"""
+WITH {KEYED_BARS_CTE},
+top AS (SELECT symbol FROM stock_bar_feed GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1)
+SELECT trade_date, open, close, high, low, volume, amount FROM bars
+WHERE symbol = (SELECT symbol FROM top) AND freq = 'daily' AND adjust = 'hfq'
+"""
+
+# Daily backward-adjusted bars of every symbol of the spot snapshot.
+SCAN_BARS_MULTI_SQL = f"""
+WITH {KEYED_BARS_CTE}
+SELECT symbol, trade_date, open, close, high, low, volume FROM bars
+WHERE freq = 'daily' AND adjust = 'hfq' AND symbol IN (SELECT symbol FROM spot_quotes)
+"""
+
+# Daily closes from the Saturday starting the week that holds 2024-12-31 minus 90 days.
+RECENT_BARS_SQL = f"""
+WITH {KEYED_BARS_CTE},
+cut AS (SELECT CAST(DATE '2024-12-31' - INTERVAL 90 DAY AS DATE) AS d),
+lower AS (SELECT CAST(d + CAST((12 - dayofweek(d)) % 7 AS INTEGER) - 6 AS DATE) AS lo FROM cut)
+SELECT symbol, adjust, trade_date, close FROM bars, lower
+WHERE freq = 'daily' AND trade_date <= DATE '2024-12-31' AND trade_date >= lo
+"""
+
+# Daily backward-adjusted bars in Monday-to-Sunday weeks, every week between a
+# symbol's first and last kept, empty weeks with null prices and zero sums.
+RESAMPLED_WEEKS_SQL = f"""
+WITH {KEYED_BARS_CTE},
+b AS (SELECT *, CAST(trade_date + CAST((7 - isodow(trade_date)) % 7 AS INTEGER) AS DATE) AS pe
+      FROM bars WHERE freq = 'daily' AND adjust = 'hfq'),
+agg AS (SELECT symbol, pe,
+               arg_min(open, trade_date) FILTER (WHERE open IS NOT NULL) AS open,
+               arg_max(close, trade_date) FILTER (WHERE close IS NOT NULL) AS close,
+               max(high) AS high, min(low) AS low, sum(volume) AS volume, sum(amount) AS amount,
+               arg_max(turnover, trade_date) FILTER (WHERE turnover IS NOT NULL) AS turnover
+        FROM b GROUP BY symbol, pe),
+bounds AS (SELECT symbol, min(pe) AS f, max(pe) AS l FROM agg GROUP BY symbol),
+spine AS (SELECT symbol, CAST(unnest(generate_series(f, l, INTERVAL 7 DAY)) AS DATE) AS pe
+          FROM bounds)
+SELECT s.symbol, s.pe AS period_end, a.open, a.close, a.high, a.low,
+       CAST(coalesce(a.volume, 0) AS BIGINT) AS volume, coalesce(a.amount, 0.0) AS amount,
+       a.turnover
+FROM spine s LEFT JOIN agg a ON a.symbol = s.symbol AND a.pe = s.pe
+"""

@@ -137,3 +137,150 @@ w AS (SELECT symbol, trade_date, avg(close) OVER w30 AS m, count(close) OVER w30
       FROM k WINDOW w30 AS (PARTITION BY symbol ORDER BY trade_date ROWS 29 PRECEDING))
 SELECT symbol, trade_date, CASE WHEN rn >= 30 AND n = 30 THEN m END AS ma FROM w
 """
+
+_COMPLETE_SERIES = f"""WITH {KEYED_BARS_CTE},
+s AS (SELECT symbol, trade_date, open, high, low, close, CAST(volume AS DOUBLE) AS volume FROM bars
+      WHERE freq = 'daily' AND adjust = 'hfq'),
+st AS (SELECT symbol, min(trade_date) AS first_complete FROM s
+       WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+         AND volume IS NOT NULL GROUP BY symbol),
+k AS (SELECT s.* FROM s JOIN st USING (symbol) WHERE trade_date >= first_complete)"""
+
+# Bollinger bands of 20 closes (population deviation, two deviations each side).
+BOLLINGER_SQL = _COMPLETE_SERIES + """,
+w AS (SELECT symbol, trade_date, avg(close) OVER w20 AS m, stddev_pop(close) OVER w20 AS sd,
+             count(close) OVER w20 AS n,
+             row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS rn
+      FROM k WINDOW w20 AS (PARTITION BY symbol ORDER BY trade_date ROWS 19 PRECEDING))
+SELECT symbol, trade_date,
+       CASE WHEN rn >= 20 AND n = 20 THEN m + 2 * sd END AS upper,
+       CASE WHEN rn >= 20 AND n = 20 THEN m END AS middle,
+       CASE WHEN rn >= 20 AND n = 20 THEN m - 2 * sd END AS lower
+FROM w
+"""
+
+# On-balance volume from each symbol's first row with close and volume; null
+# from the first later row missing either.
+OBV_SQL = f"""WITH {KEYED_BARS_CTE},
+s AS (SELECT symbol, trade_date, close, CAST(volume AS DOUBLE) AS volume FROM bars
+      WHERE freq = 'daily' AND adjust = 'hfq'),
+st AS (SELECT symbol, min(trade_date) AS f FROM s
+       WHERE close IS NOT NULL AND volume IS NOT NULL GROUP BY symbol),
+k AS (SELECT s.*, row_number() OVER w - 1 AS pos, lag(close) OVER w AS prev_close,
+             sum(CASE WHEN close IS NULL OR volume IS NULL THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY s.symbol ORDER BY trade_date ROWS UNBOUNDED PRECEDING) AS gaps
+      FROM s JOIN st USING (symbol) WHERE trade_date >= f
+      WINDOW w AS (PARTITION BY s.symbol ORDER BY trade_date)),
+o AS (SELECT *, sum(CASE WHEN pos = 0 THEN volume ELSE sign(close - prev_close) * volume END)
+                    OVER (PARTITION BY symbol ORDER BY trade_date ROWS UNBOUNDED PRECEDING) AS v
+      FROM k)
+SELECT symbol, trade_date, CASE WHEN gaps = 0 THEN v END AS obv FROM o
+"""
+
+# EMA of 30 closes as a recurrence: seeded at the 30th row of the complete
+# series by the mean of the first 30 closes, then e = (x - e) * 2 / 31 + e,
+# stopping at the first null close.
+EMA_SQL = _COMPLETE_SERIES.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+p AS (SELECT symbol, trade_date, close,
+             row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS rn FROM k),
+r AS (
+    SELECT symbol, CAST(30 AS BIGINT) AS rn, avg(close) AS e FROM p WHERE rn <= 30
+    GROUP BY symbol HAVING count(close) = 30
+    UNION ALL
+    SELECT r.symbol, r.rn + 1, (p.close - r.e) * (2.0 / 31) + r.e
+    FROM r JOIN p ON p.symbol = r.symbol AND p.rn = r.rn + 1
+    WHERE p.close IS NOT NULL
+)
+SELECT p.symbol, p.trade_date, r.e AS ema
+FROM p LEFT JOIN r ON r.symbol = p.symbol AND r.rn = p.rn
+"""
+
+# Wilder RSI of 14 closes as a recurrence: mean gain and loss of the first 14
+# changes, then g = (g * 13 + gain) / 14 and likewise for losses, stopping at
+# the first null close; 0 where gains and losses are both zero.
+RSI_SQL = _COMPLETE_SERIES.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+p AS (SELECT symbol, trade_date,
+             close - lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS d,
+             row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS rn FROM k),
+r AS (
+    SELECT symbol, CAST(15 AS BIGINT) AS rn, avg(greatest(d, 0)) AS g, avg(greatest(-d, 0)) AS l
+    FROM p WHERE rn BETWEEN 2 AND 15 GROUP BY symbol HAVING count(d) = 14
+    UNION ALL
+    SELECT r.symbol, r.rn + 1, (r.g * 13 + greatest(p.d, 0)) / 14, (r.l * 13 + greatest(-p.d, 0)) / 14
+    FROM r JOIN p ON p.symbol = r.symbol AND p.rn = r.rn + 1
+    WHERE p.d IS NOT NULL
+)
+SELECT p.symbol, p.trade_date,
+       CASE WHEN r.rn IS NULL THEN NULL WHEN abs(r.g + r.l) < 1e-8 THEN 0.0
+            ELSE 100 * r.g / (r.g + r.l) END AS rsi
+FROM p LEFT JOIN r ON r.symbol = p.symbol AND r.rn = p.rn
+"""
+
+# KDJ (9, 3, 3): raw K from the 9-row range, K its 3-row mean, D the 3-row
+# mean of K, J = 3K - 2D, all reported once D exists.
+KDJ_SQL = _COMPLETE_SERIES + """,
+p AS (SELECT symbol, trade_date, close,
+             row_number() OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS pos,
+             min(low) OVER w9 AS lo9, max(high) OVER w9 AS hi9,
+             count(low) OVER w9 AS nl, count(high) OVER w9 AS nh
+      FROM k WINDOW w9 AS (PARTITION BY symbol ORDER BY trade_date ROWS 8 PRECEDING)),
+rk AS (SELECT *, CASE WHEN pos >= 8 AND nl = 9 AND nh = 9 AND close IS NOT NULL THEN
+                      CASE WHEN hi9 - lo9 = 0 THEN 0.0 ELSE (close - lo9) / (hi9 - lo9) * 100 END
+                 END AS raw FROM p),
+fk AS (SELECT *, CASE WHEN pos >= 2 AND count(raw) OVER w3 = 3 THEN avg(raw) OVER w3 END AS kk
+       FROM rk WINDOW w3 AS (PARTITION BY symbol ORDER BY trade_date ROWS 2 PRECEDING)),
+dk AS (SELECT *, CASE WHEN pos >= 2 AND count(kk) OVER w3 = 3 THEN avg(kk) OVER w3 END AS dd
+       FROM fk WINDOW w3 AS (PARTITION BY symbol ORDER BY trade_date ROWS 2 PRECEDING))
+SELECT symbol, trade_date, CASE WHEN pos >= 12 THEN kk END AS k, dd AS d,
+       3 * CASE WHEN pos >= 12 THEN kk END - 2 * dd AS j
+FROM dk
+"""
+
+# Wilder ATR of 14 true ranges as a recurrence, stopping at the first row
+# missing high, low or close.
+ATR_SQL = _COMPLETE_SERIES.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+q AS (SELECT symbol, trade_date, high, low, close,
+             lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS pc,
+             row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS rn FROM k),
+p AS (SELECT symbol, trade_date, rn,
+             high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AS ok,
+             greatest(high - low, abs(high - pc), abs(low - pc)) AS tr FROM q),
+r AS (
+    SELECT symbol, CAST(15 AS BIGINT) AS rn, avg(tr) FILTER (WHERE rn >= 2) AS a
+    FROM p WHERE rn <= 15 GROUP BY symbol HAVING count(*) = 15 AND bool_and(ok)
+    UNION ALL
+    SELECT r.symbol, r.rn + 1, (r.a * 13 + p.tr) / 14
+    FROM r JOIN p ON p.symbol = r.symbol AND p.rn = r.rn + 1
+    WHERE p.ok
+)
+SELECT p.symbol, p.trade_date, r.a AS atr FROM p LEFT JOIN r ON r.symbol = p.symbol AND r.rn = p.rn
+"""
+
+# MACD (12, 26, 9): both averages seeded at row 26 of the complete series
+# (the fast one by the 12 closes ending there), the signal seeded by the mean
+# of the first 9 MACD values; everything reported from the signal's seed on.
+MACD_SQL = _COMPLETE_SERIES.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+p AS (SELECT symbol, trade_date, close,
+             row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS rn FROM k),
+e AS (
+    SELECT symbol, CAST(26 AS BIGINT) AS rn,
+           avg(close) FILTER (WHERE rn >= 15) AS ef, avg(close) AS es
+    FROM p WHERE rn <= 26 GROUP BY symbol HAVING count(close) = 26
+    UNION ALL
+    SELECT e.symbol, e.rn + 1, (p.close - e.ef) * (2.0 / 13) + e.ef,
+           (p.close - e.es) * (2.0 / 27) + e.es
+    FROM e JOIN p ON p.symbol = e.symbol AND p.rn = e.rn + 1
+    WHERE p.close IS NOT NULL
+),
+m AS (SELECT symbol, rn, ef - es AS line FROM e),
+sg AS (
+    SELECT symbol, CAST(34 AS BIGINT) AS rn, avg(line) AS sig
+    FROM m WHERE rn <= 34 GROUP BY symbol HAVING count(*) = 9
+    UNION ALL
+    SELECT sg.symbol, sg.rn + 1, (m.line - sg.sig) * (2.0 / 10) + sg.sig
+    FROM sg JOIN m ON m.symbol = sg.symbol AND m.rn = sg.rn + 1
+)
+SELECT p.symbol, p.trade_date, m.line AS macd, sg.sig AS signal, m.line - sg.sig AS histogram
+FROM p LEFT JOIN sg ON sg.symbol = p.symbol AND sg.rn = p.rn
+       LEFT JOIN m ON m.symbol = p.symbol AND m.rn = p.rn AND sg.rn IS NOT NULL
+"""

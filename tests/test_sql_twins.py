@@ -11,6 +11,10 @@ from oracle import assert_same_rows, duckdb_frame
 
 TWINS = [
     (bar_jobs.latest_dates_job, bar_jobs.LATEST_DATES_SQL),
+    (bar_jobs.resample_job, bar_jobs.RESAMPLED_WEEKS_SQL),
+    (bar_jobs.scan_bars_job, bar_jobs.SCAN_BARS_SQL),
+    (bar_jobs.scan_bars_multi_job, bar_jobs.SCAN_BARS_MULTI_SQL),
+    (bar_jobs.scan_recent_bars_job, bar_jobs.RECENT_BARS_SQL),
     (bar_jobs.bar_metrics_job, bar_jobs.BAR_METRICS_SQL),
     (bar_jobs.drop_invalid_dates_job, bar_jobs.REAL_DATE_ROWS_SQL),
     (bar_jobs.tag_feed_job, bar_jobs.FEED_LABELS_SQL),
@@ -27,6 +31,13 @@ TWINS = [
     (listing_jobs.month_key_job, listing_jobs.MONTH_KEYS_SQL),
     (listing_jobs.scan_seat_detail_job, listing_jobs.SEAT_DETAIL_SQL),
     (indicator_jobs.ma_job, indicator_jobs.MA_SQL),
+    (indicator_jobs.bollinger_bands_job, indicator_jobs.BOLLINGER_SQL),
+    (indicator_jobs.obv_job, indicator_jobs.OBV_SQL),
+    (indicator_jobs.ema_job, indicator_jobs.EMA_SQL),
+    (indicator_jobs.rsi_job, indicator_jobs.RSI_SQL),
+    (indicator_jobs.kdj_job, indicator_jobs.KDJ_SQL),
+    (indicator_jobs.atr_job, indicator_jobs.ATR_SQL),
+    (indicator_jobs.macd_job, indicator_jobs.MACD_SQL),
     (master_jobs.build_security_master_job, master_jobs.SECURITY_MASTER_SQL),
     (master_jobs.attach_industry_job, master_jobs.INDUSTRY_BY_SYMBOL_SQL),
     (master_jobs.attach_concepts_job, master_jobs.CONCEPTS_BY_SYMBOL_SQL),
