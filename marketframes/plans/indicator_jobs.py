@@ -284,3 +284,51 @@ SELECT p.symbol, p.trade_date, m.line AS macd, sg.sig AS signal, m.line - sg.sig
 FROM p LEFT JOIN sg ON sg.symbol = p.symbol AND sg.rn = p.rn
        LEFT JOIN m ON m.symbol = p.symbol AND m.rn = p.rn AND sg.rn IS NOT NULL
 """
+
+# ADX of 14 as a recurrence: directional moves and true ranges summed over
+# rows 2-14, Wilder-smoothed from row 15; the mean of the directional indexes
+# of rows 15-28 seeds the ADX at row 28, which is Wilder-smoothed after.
+# Rows whose range or index total is zero leave the sums of indexes alone.
+ADX_SQL = _COMPLETE_SERIES.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+q AS (SELECT symbol, trade_date, high, low, close,
+             lag(high) OVER w AS ph, lag(low) OVER w AS pl, lag(close) OVER w AS pc,
+             row_number() OVER w AS rn
+      FROM k WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),
+p AS (SELECT symbol, trade_date, rn,
+             high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AS ok,
+             CASE WHEN pl - low > 0 AND high - ph < pl - low THEN 0.0
+                  WHEN high - ph > 0 AND high - ph > pl - low THEN high - ph ELSE 0.0 END AS pdm,
+             CASE WHEN pl - low > 0 AND high - ph < pl - low THEN pl - low ELSE 0.0 END AS mdm,
+             greatest(high - low, abs(high - pc), abs(low - pc)) AS tr
+      FROM q),
+r AS (
+    SELECT symbol, CAST(14 AS BIGINT) AS rn,
+           sum(pdm) FILTER (WHERE rn >= 2) AS pdm, sum(mdm) FILTER (WHERE rn >= 2) AS mdm,
+           sum(tr) FILTER (WHERE rn >= 2) AS tr, CAST(0.0 AS DOUBLE) AS sdx,
+           CAST(NULL AS DOUBLE) AS adx
+    FROM p WHERE rn <= 14 GROUP BY symbol HAVING count(*) = 14 AND bool_and(ok)
+    UNION ALL
+    SELECT symbol, rn, pdm, mdm, tr, sdx2,
+           CASE WHEN rn < 28 THEN NULL WHEN rn = 28 THEN sdx2 / 14
+                WHEN dx IS NULL THEN adx ELSE (adx * 13 + dx) / 14 END
+    FROM (
+        SELECT symbol, rn, pdm, mdm, tr, adx, dx,
+               CASE WHEN rn <= 28 THEN sdx + coalesce(dx, 0.0) ELSE sdx END AS sdx2
+        FROM (
+            SELECT symbol, rn, pdm, mdm, tr, sdx, adx,
+                   CASE WHEN abs(tr) < 1e-8 THEN NULL
+                        WHEN abs(100 * pdm / tr + 100 * mdm / tr) < 1e-8 THEN NULL
+                        ELSE 100 * abs(100 * mdm / tr - 100 * pdm / tr)
+                             / (100 * pdm / tr + 100 * mdm / tr) END AS dx
+            FROM (
+                SELECT r.symbol, p.rn, r.pdm - r.pdm / 14 + p.pdm AS pdm,
+                       r.mdm - r.mdm / 14 + p.mdm AS mdm, r.tr - r.tr / 14 + p.tr AS tr,
+                       r.sdx, r.adx
+                FROM r JOIN p ON p.symbol = r.symbol AND p.rn = r.rn + 1
+                WHERE p.ok
+            )
+        )
+    )
+)
+SELECT p.symbol, p.trade_date, r.adx FROM p LEFT JOIN r ON r.symbol = p.symbol AND r.rn = p.rn
+"""
