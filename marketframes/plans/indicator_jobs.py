@@ -332,3 +332,24 @@ r AS (
 )
 SELECT p.symbol, p.trade_date, r.adx FROM p LEFT JOIN r ON r.symbol = p.symbol AND r.rn = p.rn
 """
+
+# All nine default indicators side by side on every daily bar.
+ALL_INDICATORS_SQL = f"""
+WITH {KEYED_BARS_CTE},
+s AS (SELECT symbol, trade_date FROM bars WHERE freq = 'daily' AND adjust = 'hfq')
+SELECT s.symbol, s.trade_date, ma.ma AS MA30, ema.ema AS EMA30, macd.macd AS macd_MACD,
+       macd.signal AS macd_Signal, macd.histogram AS macd_Histogram, rsi.rsi AS RSI14,
+       kdj.k AS kdj_K, kdj.d AS kdj_D, kdj.j AS kdj_J, adx.adx AS ADX14,
+       bb.upper AS bollinger_bands_Upper, bb.middle AS bollinger_bands_Middle,
+       bb.lower AS bollinger_bands_Lower, atr.atr AS ATR14, obv.obv AS OBV
+FROM s
+LEFT JOIN ({MA_SQL}) ma USING (symbol, trade_date)
+LEFT JOIN ({EMA_SQL}) ema USING (symbol, trade_date)
+LEFT JOIN ({MACD_SQL}) macd USING (symbol, trade_date)
+LEFT JOIN ({RSI_SQL}) rsi USING (symbol, trade_date)
+LEFT JOIN ({KDJ_SQL}) kdj USING (symbol, trade_date)
+LEFT JOIN ({ADX_SQL}) adx USING (symbol, trade_date)
+LEFT JOIN ({BOLLINGER_SQL}) bb USING (symbol, trade_date)
+LEFT JOIN ({ATR_SQL}) atr USING (symbol, trade_date)
+LEFT JOIN ({OBV_SQL}) obv USING (symbol, trade_date)
+"""

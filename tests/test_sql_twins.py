@@ -39,6 +39,7 @@ TWINS = [
     (indicator_jobs.atr_job, indicator_jobs.ATR_SQL),
     (indicator_jobs.macd_job, indicator_jobs.MACD_SQL),
     (indicator_jobs.adx_job, indicator_jobs.ADX_SQL),
+    (indicator_jobs.calculate_indicators_job, indicator_jobs.ALL_INDICATORS_SQL),
     (master_jobs.build_security_master_job, master_jobs.SECURITY_MASTER_SQL),
     (master_jobs.attach_industry_job, master_jobs.INDUSTRY_BY_SYMBOL_SQL),
     (master_jobs.attach_concepts_job, master_jobs.CONCEPTS_BY_SYMBOL_SQL),
