@@ -353,3 +353,80 @@ LEFT JOIN ({BOLLINGER_SQL}) bb USING (symbol, trade_date)
 LEFT JOIN ({ATR_SQL}) atr USING (symbol, trade_date)
 LEFT JOIN ({OBV_SQL}) obv USING (symbol, trade_date)
 """
+
+_INDEX_SERIES = """WITH RECURSIVE
+d AS (SELECT index_code, trade_date, close,
+             row_number() OVER (PARTITION BY index_code, trade_date ORDER BY landed_at DESC) AS dup
+      FROM index_bar_feed WHERE period = 'daily'),
+s AS (SELECT index_code AS symbol, trade_date, close FROM d WHERE dup = 1),
+st AS (SELECT symbol, min(trade_date) AS first_complete FROM s WHERE close IS NOT NULL
+       GROUP BY symbol),
+k AS (SELECT s.* FROM s JOIN st USING (symbol) WHERE trade_date >= first_complete)"""
+_RECURSIVE_PREFIX = _COMPLETE_SERIES.replace("WITH ", "WITH RECURSIVE ", 1)
+_MA_BODY = """,
+w AS (SELECT symbol, trade_date, avg(close) OVER w30 AS m, count(close) OVER w30 AS n,
+             row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS rn
+      FROM k WINDOW w30 AS (PARTITION BY symbol ORDER BY trade_date ROWS 29 PRECEDING))
+SELECT symbol, trade_date, CASE WHEN rn >= 30 AND n = 30 THEN m END AS ma FROM w
+"""
+
+# Moving average, MACD and RSI of each index's daily closes (latest landing
+# per day), from its first close on.
+INDEX_PANEL_SQL = f"""
+WITH d AS (SELECT index_code, trade_date,
+                  row_number() OVER (PARTITION BY index_code, trade_date ORDER BY landed_at DESC) AS dup
+           FROM index_bar_feed WHERE period = 'daily')
+SELECT d.index_code, d.trade_date, ma.ma AS MA30, macd.macd AS macd_MACD,
+       macd.signal AS macd_Signal, macd.histogram AS macd_Histogram, rsi.rsi AS RSI14
+FROM d
+LEFT JOIN ({_INDEX_SERIES + _MA_BODY}) ma ON ma.symbol = d.index_code AND ma.trade_date = d.trade_date
+LEFT JOIN ({MACD_SQL.replace(_RECURSIVE_PREFIX, _INDEX_SERIES, 1)}) macd
+       ON macd.symbol = d.index_code AND macd.trade_date = d.trade_date
+LEFT JOIN ({RSI_SQL.replace(_RECURSIVE_PREFIX, _INDEX_SERIES, 1)}) rsi
+       ON rsi.symbol = d.index_code AND rsi.trade_date = d.trade_date
+WHERE d.dup = 1
+"""
+
+
+def _weekly_bars_sql() -> str:
+    from .bar_jobs import WEEKLY_BARS_SQL
+    return WEEKLY_BARS_SQL
+
+
+_WEEKLY_SOURCE = f"""(SELECT symbol, trade_date, open, high, low, close, CAST(volume AS DOUBLE) AS volume
+        FROM ({_weekly_bars_sql()}) WHERE adjust = 'hfq')"""
+_WEEKLY_SERIES = f"""WITH RECURSIVE
+s AS {_WEEKLY_SOURCE},
+st AS (SELECT symbol, min(trade_date) AS first_complete FROM s
+       WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+         AND volume IS NOT NULL GROUP BY symbol),
+k AS (SELECT s.* FROM s JOIN st USING (symbol) WHERE trade_date >= first_complete)"""
+_DAILY_OBV_SOURCE = f"""WITH {KEYED_BARS_CTE},
+s AS (SELECT symbol, trade_date, close, CAST(volume AS DOUBLE) AS volume FROM bars
+      WHERE freq = 'daily' AND adjust = 'hfq'),"""
+
+
+def _on_weekly(sql: str, prefix: str) -> str:
+    if prefix not in sql:
+        raise ValueError("statement does not start with the expected series")
+    return sql.replace(prefix, _WEEKLY_SERIES, 1)
+
+
+# The nine default indicators (one column each) on weekly backward-adjusted bars.
+WEEKLY_PANEL_SQL = f"""
+WITH w AS (SELECT symbol, trade_date FROM {_WEEKLY_SOURCE})
+SELECT w.symbol, w.trade_date, ma.ma AS MA30, ema.ema AS EMA30, macd.macd AS macd_MACD,
+       rsi.rsi AS RSI14, kdj.k AS kdj_K, adx.adx AS ADX14, bb.middle AS bollinger_bands_Middle,
+       atr.atr AS ATR14, obv.obv AS OBV
+FROM w
+LEFT JOIN ({_WEEKLY_SERIES + _MA_BODY}) ma USING (symbol, trade_date)
+LEFT JOIN ({_on_weekly(EMA_SQL, _RECURSIVE_PREFIX)}) ema USING (symbol, trade_date)
+LEFT JOIN ({_on_weekly(MACD_SQL, _RECURSIVE_PREFIX)}) macd USING (symbol, trade_date)
+LEFT JOIN ({_on_weekly(RSI_SQL, _RECURSIVE_PREFIX)}) rsi USING (symbol, trade_date)
+LEFT JOIN ({_on_weekly(KDJ_SQL, _COMPLETE_SERIES)}) kdj USING (symbol, trade_date)
+LEFT JOIN ({_on_weekly(ADX_SQL, _RECURSIVE_PREFIX)}) adx USING (symbol, trade_date)
+LEFT JOIN ({_on_weekly(BOLLINGER_SQL, _COMPLETE_SERIES)}) bb USING (symbol, trade_date)
+LEFT JOIN ({_on_weekly(ATR_SQL, _RECURSIVE_PREFIX)}) atr USING (symbol, trade_date)
+LEFT JOIN ({OBV_SQL.replace(_DAILY_OBV_SOURCE, "WITH s AS " + _WEEKLY_SOURCE + ",", 1)}) obv
+       USING (symbol, trade_date)
+"""

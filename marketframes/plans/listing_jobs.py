@@ -233,3 +233,15 @@ WITH f AS (SELECT symbol, trade_date FROM seat_feed ORDER BY trade_date, symbol
 SELECT symbol, trade_date, side, seat_rank, branch, buy_amount, sell_amount, net_amount
 FROM seat_feed JOIN f USING (symbol, trade_date) WHERE side = 'buy' ORDER BY seat_rank
 """
+
+
+def _master_sql() -> str:
+    from .master_jobs import SECURITY_MASTER_SQL
+    return SECURITY_MASTER_SQL
+
+
+# Hot stocks of the last 30 days with their market, size class and industry.
+HOT_STOCKS_BY_SEGMENT_SQL = f"""
+SELECT h.symbol, h.name, h.listings, h.avg_ret_5, m.market, m.size_class, m.industry
+FROM ({HOT_STOCKS_SQL}) h LEFT JOIN ({_master_sql()}) m USING (symbol)
+"""

@@ -30,6 +30,7 @@ TWINS = [
     (listing_jobs.lookback_filter_job, listing_jobs.LOOKBACK_ROWS_SQL),
     (listing_jobs.month_key_job, listing_jobs.MONTH_KEYS_SQL),
     (listing_jobs.scan_seat_detail_job, listing_jobs.SEAT_DETAIL_SQL),
+    (listing_jobs.hot_stocks_by_segment_job, listing_jobs.HOT_STOCKS_BY_SEGMENT_SQL),
     (indicator_jobs.ma_job, indicator_jobs.MA_SQL),
     (indicator_jobs.bollinger_bands_job, indicator_jobs.BOLLINGER_SQL),
     (indicator_jobs.obv_job, indicator_jobs.OBV_SQL),
@@ -40,6 +41,8 @@ TWINS = [
     (indicator_jobs.macd_job, indicator_jobs.MACD_SQL),
     (indicator_jobs.adx_job, indicator_jobs.ADX_SQL),
     (indicator_jobs.calculate_indicators_job, indicator_jobs.ALL_INDICATORS_SQL),
+    (indicator_jobs.index_indicator_panel_job, indicator_jobs.INDEX_PANEL_SQL),
+    (indicator_jobs.weekly_indicator_panel_job, indicator_jobs.WEEKLY_PANEL_SQL),
     (master_jobs.build_security_master_job, master_jobs.SECURITY_MASTER_SQL),
     (master_jobs.attach_industry_job, master_jobs.INDUSTRY_BY_SYMBOL_SQL),
     (master_jobs.attach_concepts_job, master_jobs.CONCEPTS_BY_SYMBOL_SQL),
