@@ -647,3 +647,62 @@ FROM {_periods_sql('seat_feed')} GROUP BY branch, period
 
 # Every board of the snapshot.
 BOARDS_SQL = f"SELECT {', '.join(BOARD_OUTPUT)} FROM board_feed"
+
+
+def _refresh_bars_sql() -> str:
+    from .bar_jobs import KEYED_BARS_CTE
+    market = _market_case("symbol")
+    measures = ", ".join(BAR_MEASURES)
+    return f"""
+WITH {KEYED_BARS_CTE},
+firsts AS (SELECT symbol, trade_date, freq, adjust, min(landed_at) AS created_at
+           FROM labelled WHERE trade_date IS NOT NULL GROUP BY ALL),
+kept AS (SELECT bars.*, firsts.created_at, bars.landed_at AS updated_at
+         FROM bars JOIN firsts USING (symbol, trade_date, freq, adjust)),
+b AS (SELECT *, CAST(trade_date + CAST((12 - dayofweek(trade_date)) % 7 AS INTEGER) AS DATE) AS bucket
+      FROM kept WHERE freq = 'daily'
+        AND trade_date BETWEEN DATE '2024-09-28' AND DATE '2024-12-31'),
+agg AS (
+    SELECT symbol, adjust, bucket AS trade_date,
+           arg_min(open, trade_date) FILTER (WHERE open IS NOT NULL) AS open,
+           arg_max(close, trade_date) FILTER (WHERE close IS NOT NULL) AS close,
+           max(high) AS high, min(low) AS low,
+           CAST(coalesce(sum(volume), 0) AS BIGINT) AS volume,
+           coalesce(sum(amount), 0.0) AS amount,
+           round_even(coalesce(sum(turnover), 0.0) * 100, 0) / 100 AS turnover,
+           max(updated_at) AS stamp
+    FROM b GROUP BY symbol, adjust, bucket
+)
+SELECT symbol, trade_date, freq, adjust, {measures}, {market} AS market, created_at, updated_at
+FROM kept WHERE freq IN ('daily', 'monthly')
+UNION ALL
+SELECT symbol, trade_date, 'weekly' AS freq, adjust, open, close, high, low, volume, amount,
+       round_even((high - low) / nullif(open, 0) * 100 * 100, 0) / 100 AS amplitude,
+       round_even((close - open) / nullif(open, 0) * 100 * 100, 0) / 100 AS pct_change,
+       round_even((close - open) * 100, 0) / 100 AS change, turnover,
+       {market} AS market, stamp AS created_at, stamp AS updated_at
+FROM agg
+WHERE open IS NOT NULL AND close IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+"""
+
+
+# The bar table after a refresh on 2024-12-31, a month end but not a Friday:
+# daily and feed monthly bars as kept, weekly bars rebuilt from the daily bars
+# from the Saturday starting the week that holds 2024-12-31 minus 90 days.
+REFRESH_BARS_SQL = _refresh_bars_sql()
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS \"table\", count(*) AS \"rows\" FROM ({sql})"
+
+
+# Row counts of the seven listing tables after a refresh over the whole feed.
+REFRESH_LISTINGS_SQL = "\nUNION ALL\n".join([
+    _count_sql("listing_detail", LISTING_DETAIL_SQL),
+    _count_sql("institution_daily", INSTITUTION_DAILY_SQL),
+    _count_sql("branch_daily", BRANCH_DAILY_SQL),
+    _count_sql("stock_listing_stats", STOCK_LISTING_STATS_SQL),
+    _count_sql("institution_stats", INSTITUTION_STATS_SQL),
+    _count_sql("branch_ranking", BRANCH_RANKING_SQL),
+    _count_sql("branch_stats", BRANCH_STATS_SQL),
+])

@@ -107,6 +107,8 @@ TWINS = [
     (load_jobs.load_branch_ranking_job, load_jobs.BRANCH_RANKING_SQL),
     (load_jobs.load_branch_stats_job, load_jobs.BRANCH_STATS_SQL),
     (load_jobs.load_boards_job, load_jobs.BOARDS_SQL),
+    (load_jobs.refresh_bars_job, load_jobs.REFRESH_BARS_SQL),
+    (load_jobs.refresh_listings_job, load_jobs.REFRESH_LISTINGS_SQL),
 ]
 
 
