@@ -2,8 +2,8 @@
 
 A table is a folder of Parquet files partitioned by a few low-cardinality
 columns (for bars: adjust, market, freq, year).  Merges read only the partitions
-the batch touches (a semi join on the batch's partition values, which Spark
-turns into partition pruning), compute the new contents, cut the lineage
+the batch touches (a literal filter on the batch's few partition values, which
+Spark applies when it lists the table), compute the new contents, cut the lineage
 with ``checkpoint()`` into the session's shared checkpoint folder, and then
 overwrite just those partitions (``partitionOverwriteMode=dynamic``).
 Untouched partitions are never rewritten.  A re-run of the same batch gives
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,9 +73,43 @@ def overwrite_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
+def partition_values(df: DataFrame, partition_by: Sequence[str]) -> list[tuple]:
+    """The distinct partition values ``df`` holds.
+
+    A short list, bounded by the number of partitions a table can have (for
+    bars: adjust types x markets x frequencies x years), never by its rows.
+    """
+    rows = df.select(*partition_by).distinct().collect()
+    return sorted({tuple(r) for r in rows}, key=lambda t: tuple(str(v) for v in t))
+
+
+def partition_filter(partition_by: Sequence[str], values: Sequence[tuple]) -> Column:
+    """A predicate on partition columns matching exactly ``values``.
+
+    Written as literals, so Spark prunes the other partitions when it lists
+    the table and never opens their files (a join on the partition values
+    would not be pruned without a selective filter on the other side).
+    """
+    if not values:
+        return F.lit(False)
+    if len(partition_by) == 1:
+        c = F.col(partition_by[0])
+        known = [v[0] for v in values if v[0] is not None]
+        cond = c.isin(known) if known else F.lit(False)
+        return cond | c.isNull() if any(v[0] is None for v in values) else cond
+    cond = None
+    for vals in values:
+        match = None
+        for c, v in zip(partition_by, vals):
+            term = F.col(c).eqNullSafe(F.lit(v))
+            match = term if match is None else match & term
+        cond = match if cond is None else cond | match
+    return cond
+
+
 def _touched(table: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    parts = batch.select(*partition_by).distinct()
-    return table.join(F.broadcast(parts), list(partition_by), "left_semi")
+    """The rows of ``table`` in the partitions ``batch`` holds rows for."""
+    return table.where(partition_filter(partition_by, partition_values(batch, partition_by)))
 
 
 def drop_partitions(spark: SparkSession, path: str, schema: T.StructType,

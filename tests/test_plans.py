@@ -44,3 +44,20 @@ def test_close_only_jobs_read_only_the_close(spark, sf_small):
 def test_end_of_series_frames_are_running_frames(spark, sf_small):
     plan = _plan(series_jobs.fill_interpolate_job(spark, sf_small))
     assert "unboundedfollowing" not in plan.lower()
+
+
+def test_merges_read_only_touched_partitions(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marketframes.sources.tables import _touched, read_table
+
+    path = str(tmp_path / "t")
+    (spark.range(60).select((F.col("id") % 5).cast("string").alias("a"),
+                            (F.col("id") % 3).cast("string").alias("b"), "id")
+     .write.partitionBy("a", "b").parquet(path))
+    batch = spark.createDataFrame([("1", "2", 5), ("4", "0", 9)], "a string, b string, id long")
+    touched = _touched(read_table(spark, path), batch, ["a", "b"])
+    plan = _plan(touched)
+    scan = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert scan and "<=>" in scan[0]
+    assert sorted({(str(r.a), str(r.b)) for r in touched.collect()}) == [("1", "2"), ("4", "0")]
