@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import (count_months, count_weeks, is_month_end, is_week_end,
-                                  month_end, parse_trade_date, week_end_friday)
+                                  parse_trade_date, week_end_friday)
 from ..functions.codes import adjust_label, freq_label, nan_to_null
 from ..functions.numeric import bar_metrics
 from ..operators.bars import keyed_bars, raw_code_filter, select_series, with_real_dates

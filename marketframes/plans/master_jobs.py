@@ -8,7 +8,6 @@ before they meet the spot snapshot, so each join is one-to-one on symbol.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.codes import classify_market, classify_size, nan_to_null
 from ..operators.bars import with_real_dates
