@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.codes import month_key
+from ..functions.codes import classify_market, classify_size, month_key
 from ..operators.listings import (active_branches, hot_stocks, institution_behavior,
                                   listing_summary, lookback_filter, post_listing_performance,
                                   stock_selection)
-from ..operators.master import build_security_master
+from ..operators.master import attach_industry
 from ..sources.feeds import read_feed
 
 AS_OF = "2024-12-31"
@@ -191,10 +191,12 @@ def hot_stocks_by_segment_job(spark: SparkSession, root: str, as_of: str = AS_OF
                               min_count: int = 2) -> DataFrame:
     """Hot listed stocks with market, size class and industry from the security master."""
     hot = hot_stocks_job(spark, root, as_of, days, min_count)
-    master = build_security_master(read_feed(spark, root, "spot_quotes"),
-                                   read_feed(spark, root, "board_feed"),
-                                   read_feed(spark, root, "board_member_feed"))
-    tags = master.select("symbol", "market", "size_class", "industry")
+    # The master's market, size class and industry, without its concept lists.
+    spot = read_feed(spark, root, "spot_quotes").select("symbol", "float_cap")
+    tags = attach_industry(spot, read_feed(spark, root, "board_feed"),
+                           read_feed(spark, root, "board_member_feed")).select(
+        "symbol", classify_market("symbol").alias("market"),
+        classify_size("float_cap").alias("size_class"), "industry")
     joined = hot.select("symbol", "name", "listings", "avg_ret_5").join(tags, "symbol", "left")
     return joined.orderBy(F.col("listings").desc(), F.col("avg_ret_5").desc_nulls_first(),
                           "symbol", "name")

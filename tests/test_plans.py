@@ -61,3 +61,12 @@ def test_merges_read_only_touched_partitions(spark, tmp_path):
     scan = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert scan and "<=>" in scan[0]
     assert sorted({(str(r.a), str(r.b)) for r in touched.collect()}) == [("1", "2"), ("4", "0")]
+
+
+def test_partition_filter_single_column_with_null(spark):
+    from marketframes.sources.tables import partition_filter
+
+    df = spark.createDataFrame([("a",), ("b",), (None,), ("c",)], "p string")
+    got = sorted(str(r.p) for r in df.where(partition_filter(["p"], [("a",), (None,)])).collect())
+    assert got == ["None", "a"]
+    assert df.where(partition_filter(["p"], [])).count() == 0
