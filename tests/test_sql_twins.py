@@ -69,3 +69,12 @@ def test_job_matches_sql(spark, sf_small, odd_dir, job, sql):
         if root is None or not os.path.isdir(root):
             continue
         assert_same_rows(job(spark, root), duckdb_frame(sql, root))
+
+
+def test_scans_come_back_in_order(spark, sf_small):
+    dates = [r.trade_date for r in bar_jobs.scan_bars_job(spark, sf_small).collect()]
+    assert dates == sorted(dates) and len(dates) > 0
+    ranks = [r.seat_rank for r in listing_jobs.scan_seat_detail_job(spark, sf_small).collect()]
+    assert ranks == sorted(ranks) and len(ranks) > 0
+    top = [r.listings for r in listing_jobs.hot_stocks_job(spark, sf_small, days=3650).collect()]
+    assert top == sorted(top, reverse=True)
