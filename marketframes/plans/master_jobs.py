@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.codes import classify_market, classify_size, nan_to_null
 from ..operators.bars import with_real_dates
+from ..operators.joins import broadcast_if_small
 from ..operators.master import (attach_concepts, attach_industry, build_security_master,
                                 top_boards)
 from ..sources.feeds import read_feed
@@ -141,9 +142,10 @@ def attach_market(rows: DataFrame, master: DataFrame) -> DataFrame:
     """Add the master's market to each row; symbols absent from it get null.
 
     The master holds one row per listed symbol, so the left join never
-    multiplies rows.
+    multiplies rows.  It is broadcast once its size is checked: a symbol
+    holding a large share of the rows then never lands in one join task.
     """
-    return rows.join(master.select("symbol", "market"), "symbol", "left")
+    return rows.join(broadcast_if_small(master.select("symbol", "market")), "symbol", "left")
 
 
 def master_markets(spot: DataFrame) -> DataFrame:
