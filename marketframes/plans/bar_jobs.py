@@ -174,6 +174,7 @@ def latest_dates(bars: DataFrame, adjust: str = "hfq", freq: str = "daily") -> D
 
 def latest_dates_job(spark: SparkSession, root: str, adjust: str = "hfq",
                      freq: str = "daily") -> DataFrame:
+    """Latest stored bar date per symbol for one adjust type and frequency."""
     return latest_dates(stock_bars(spark, root, freq=freq, adjust=adjust, measures=()),
                         adjust, freq)
 
@@ -258,6 +259,7 @@ def scan_recent_bars(bars: DataFrame, as_of: str = "2024-12-31", days: int = 90,
 
 def scan_recent_bars_job(spark: SparkSession, root: str, as_of: str = "2024-12-31",
                          days: int = 90) -> DataFrame:
+    """Daily closes of the last ``days`` days to ``as_of``, widened back to a whole period."""
     return scan_recent_bars(stock_bars(spark, root, freq="daily", measures=("close",)), as_of,
                             days)
 

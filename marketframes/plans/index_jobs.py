@@ -72,6 +72,7 @@ def attach_index_name(bars: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def attach_index_name_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every index bar row with its catalog name ('unknown index' when missing)."""
     bars = read_feed(spark, root, "index_bar_feed").select("index_code", "trade_date", "period")
     catalog = read_feed(spark, root, "index_catalog")
     return attach_index_name(bars, catalog).select("index_code", "trade_date", "period",

@@ -35,49 +35,53 @@ def ma_job(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
 
 
 def ema_job(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
+    """Exponential moving average of closes (seeded by the mean of the first ``n``) per symbol."""
     return single_indicator(daily_series(spark, root), "ema", {"timeperiod": n}, ["ema"])
 
 
 def macd_job(spark: SparkSession, root: str, fast: int = 12, slow: int = 26,
              signal: int = 9) -> DataFrame:
+    """MACD line, signal and histogram of closes for every symbol."""
     params = {"fastperiod": fast, "slowperiod": slow, "signalperiod": signal}
     return single_indicator(daily_series(spark, root), "macd", params,
                             ["macd", "signal", "histogram"])
 
 
 def rsi_job(spark: SparkSession, root: str, n: int = 14) -> DataFrame:
+    """Wilder relative strength index of closes for every symbol."""
     return single_indicator(daily_series(spark, root), "rsi", {"timeperiod": n}, ["rsi"])
 
 
 def kdj_job(spark: SparkSession, root: str, fastk: int = 9, slowk: int = 3,
             slowd: int = 3) -> DataFrame:
+    """Stochastic K, D and J lines for every symbol."""
     params = {"fastk_period": fastk, "slowk_period": slowk, "slowd_period": slowd}
     return single_indicator(daily_series(spark, root), "kdj", params, ["k", "d", "j"])
 
 
 def adx_job(spark: SparkSession, root: str, n: int = 14) -> DataFrame:
+    """Average directional index for every symbol."""
     return single_indicator(daily_series(spark, root), "adx", {"timeperiod": n}, ["adx"])
 
 
 def bollinger_bands_job(spark: SparkSession, root: str, n: int = 20, up: float = 2.0,
                         dn: float = 2.0) -> DataFrame:
+    """Bollinger bands (mean +/- population deviations of ``n`` closes) for every symbol."""
     params = {"timeperiod": n, "nbdevup": up, "nbdevdn": dn}
     return single_indicator(daily_series(spark, root), "bollinger_bands", params,
                             ["upper", "middle", "lower"])
 
 
 def atr_job(spark: SparkSession, root: str, n: int = 14) -> DataFrame:
+    """Wilder average true range for every symbol."""
     return single_indicator(daily_series(spark, root), "atr", {"timeperiod": n}, ["atr"])
 
 
 def obv_job(spark: SparkSession, root: str) -> DataFrame:
+    """On-balance volume for every symbol, from its first bar with close and volume."""
     return single_indicator(daily_series(spark, root), "obv", {}, ["obv"])
 
 
-def ma_job(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
-    return single_indicator(daily_series(spark, root), "ma", {"timeperiod": n}, ["ma"])
-
-
 WEEKLY_PANEL_COLUMNS = ("MA30", "EMA30", "macd_MACD", "RSI14", "kdj_K", "ADX14",
                         "bollinger_bands_Middle", "ATR14", "OBV")
 
