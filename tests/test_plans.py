@@ -70,3 +70,11 @@ def test_partition_filter_single_column_with_null(spark):
     got = sorted(str(r.p) for r in df.where(partition_filter(["p"], [("a",), (None,)])).collect())
     assert got == ["None", "a"]
     assert df.where(partition_filter(["p"], [])).count() == 0
+
+
+def test_symbol_lookups_are_broadcast(spark, sf_small):
+    from marketframes.plans import master_jobs, merge_jobs
+
+    for job in (master_jobs.attach_market_job, merge_jobs.incremental_delta_job):
+        plan = _plan(job(spark, sf_small))
+        assert "BroadcastHashJoin" in plan, job.__name__
