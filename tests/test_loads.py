@@ -16,7 +16,7 @@ TS = dt.datetime
 
 
 def _feed(spark, rows):
-    """Landed bar rows (symbol, date text, period, adjust, close, batch, line, landed)."""
+    """Made-up landed bar rows (symbol, date text, period, adjust, close, batch, line, landed)."""
     schema = FEED_SCHEMAS["stock_bar_feed"]
     full = []
     for sym, day, period, adjust, close, batch, line, landed in rows:
