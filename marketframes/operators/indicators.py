@@ -270,37 +270,22 @@ def macd_values(x: list[float], fast: int, slow: int, signal: int) -> tuple[list
 
 
 def rsi_values(x: list[float], n: int) -> list[float]:
-    """Wilder RSI, first at row n; 0 when gains and losses are both zero."""
-    size = len(x)
-    out = _nan_array(size)
-    if n >= size:
-        return out
-    gain = loss = 0.0
-    for i in range(1, n + 1):
-        d = x[i] - x[i - 1]
-        if d < 0:
-            loss -= d
-        else:
-            gain += d
-    gain /= n
-    loss /= n
-
-    def value(g: float, lo: float) -> float:
-        total = g + lo
-        return 0.0 if -ZERO_EPS < total < ZERO_EPS else 100.0 * g / total
+    """Wilder RSI, first at row n: 100 * gain / (gain + loss), 0 when both are exactly 0.
 
-    out[n] = value(gain, loss)
-    for i in range(n + 1, size):
-        d = x[i] - x[i - 1]
-        gain *= n - 1
-        loss *= n - 1
-        if d < 0:
-            loss -= d
-        else:
-            gain += d
-        gain /= n
-        loss /= n
-        out[i] = value(gain, loss)
+    The first averages are means of the first n moves; each later one keeps
+    (n - 1) / n of the average before it, so a flat stretch holds the value.
+    """
+    out = _nan_array(len(x))
+    moves = [b - a for a, b in zip(x, x[1:])]
+    if len(moves) < n:
+        return out
+    gain = sum(max(m, 0.0) for m in moves[:n]) / n
+    loss = sum(max(-m, 0.0) for m in moves[:n]) / n
+    for row, move in enumerate([None, *moves[n:]], start=n):
+        if move is not None:
+            gain = (gain * (n - 1) + max(move, 0.0)) / n
+            loss = (loss * (n - 1) + max(-move, 0.0)) / n
+        out[row] = 100.0 * gain / (gain + loss) if gain + loss else 0.0
     return out
 
 

@@ -134,11 +134,16 @@ def upsert_selected(target: DataFrame, batch: DataFrame, keys: Sequence[str],
 def insert_missing(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                    seq: Sequence[str]) -> DataFrame:
     """Target rows unchanged plus, for each key absent from it, its first batch row."""
+    return target.unionByName(missing_rows(target, batch, keys, seq), allowMissingColumns=True)
+
+
+def missing_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+                 seq: Sequence[str]) -> DataFrame:
+    """The first batch row of each key that the target lacks."""
     require_keys(batch, keys)
-    columns = [c for c in target.columns if c not in keys]
-    firsts = first_per_key(batch, keys, seq, [c for c in columns if c in batch.columns])
-    new = firsts.join(target.select(*keys), list(keys), "left_anti")
-    return target.unionByName(new, allowMissingColumns=True)
+    columns = [c for c in target.columns if c not in keys and c in batch.columns]
+    firsts = first_per_key(batch, keys, seq, columns)
+    return firsts.join(target.select(*keys), list(keys), "left_anti")
 
 
 def check_strict_append(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> None:

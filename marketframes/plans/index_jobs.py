@@ -19,7 +19,7 @@ from ..operators.bars import latest_per_key
 from ..operators.joins import broadcast_if_small
 from ..session import scratch_path
 from ..sources.feeds import BAR_MEASURES, read_feed
-from ..sources.tables import read_table, write_table
+from ..sources.tables import merge_into_table, read_table
 
 UNKNOWN_INDEX = "unknown index"
 INDEX_KEY = ("trade_date", "index_code", "freq")
@@ -79,61 +79,66 @@ def attach_index_name_job(spark: SparkSession, root: str) -> DataFrame:
                                                    "index_name")
 
 
-def keyed_index_bars(feed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per (trade_date, index_code, freq): the latest landing, named."""
-    rows = feed.withColumnRenamed("period", "freq")
-    kept = latest_per_key(rows, INDEX_KEY, ("landed_at", *BAR_MEASURES), list(BAR_MEASURES))
-    return attach_index_name(kept, catalog).select(*INDEX_KEY, "index_name", *BAR_MEASURES)
-
+def upsert_landed(spark: SparkSession, target: str, rows: DataFrame, keys: Sequence[str],
+                  partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+    """Merge landed rows into the keyed table at ``target`` and return the table.
 
-def load_index_bars(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Load the index bar feed into the keyed index table at ``target``.
-
-    The table is partitioned by frequency and rewritten from the feed, so a
-    rerun gives the same table.
+    Per key the row with the latest ``landed_at`` stays, ties going to the
+    greatest values, so batches may arrive in any order and repeatedly.
     """
-    feed = read_feed(spark, root, "index_bar_feed")
-    rows = keyed_index_bars(feed, read_feed(spark, root, "index_catalog"))
-    write_table(rows, target, ("freq",), mode="overwrite", static=True,
-                sort_by=("index_code", "trade_date"))
-    return read_table(spark, target).select(*INDEX_KEY, "index_name", *BAR_MEASURES)
+    values = [c for c in rows.columns if c not in keys and c != "landed_at"]
+    order = ["landed_at", *[c for c in values if c not in partition_by]]
+    batch = latest_per_key(rows, keys, order, [*values, "landed_at"]).select(*rows.columns)
+    merge_into_table(spark, target, batch, batch.schema, partition_by,
+                     lambda stored, new: latest_per_key(stored.unionByName(new), keys, order, [*values, "landed_at"]),
+                     sort_by)
+    return read_table(spark, target, batch.schema)
+
+
+def load_index_bars(spark: SparkSession, feed: DataFrame, catalog: DataFrame, target: str,
+                    codes: Sequence[str] | None = None) -> DataFrame:
+    """Merge index bars (of ``codes`` only, if given) into the keyed index table at ``target``."""
+    rows = feed.withColumnRenamed("period", "freq")
+    if codes is not None:
+        rows = rows.where(F.col("index_code").isin(list(codes)))
+    table = upsert_landed(spark, target, rows.select(*INDEX_KEY, *BAR_MEASURES, "landed_at"), INDEX_KEY,
+                          ("freq",), ("index_code", "trade_date"))
+    return attach_index_name(table, catalog).select(*INDEX_KEY, "index_name", *BAR_MEASURES)
 
 
 def load_index_bars_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """The keyed index bar table, loaded into ``target`` (default a fresh folder)."""
-    return load_index_bars(spark, root, target or scratch_path(spark, "index-bars"))
+    """The keyed index bar table after loading the feed into ``target`` (default a fresh folder)."""
+    return load_index_bars(spark, read_feed(spark, root, "index_bar_feed"), read_feed(spark, root, "index_catalog"),
+                           target or scratch_path(spark, "index-bars"))
 
 
-def keyed_industry_bars(feed: DataFrame) -> DataFrame:
-    """One row per (trade_date, industry, freq, adjust); unknown adjust codes mean none."""
+def load_industry_bars(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
+    """Merge industry bars into the keyed table at ``target``; unknown adjust codes mean none."""
     rows = (feed.withColumnRenamed("period", "freq")
             .withColumn("adjust", adjust_label("adjust", unknown="none")))
-    return latest_per_key(rows, INDUSTRY_KEY, ("landed_at", *BAR_MEASURES), list(BAR_MEASURES))
+    table = upsert_landed(spark, target, rows.select(*INDUSTRY_KEY, *BAR_MEASURES, "landed_at"), INDUSTRY_KEY,
+                          ("freq", "adjust"), ("industry", "trade_date"))
+    return table.select(*INDUSTRY_KEY, *BAR_MEASURES)
 
 
 def load_industry_bars_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The keyed industry bar table, partitioned by frequency and adjust type."""
-    target = target or scratch_path(spark, "industry-bars")
-    rows = keyed_industry_bars(read_feed(spark, root, "industry_bar_feed"))
-    write_table(rows, target, ("freq", "adjust"), mode="overwrite", static=True,
-                sort_by=("industry", "trade_date"))
-    return read_table(spark, target).select(*INDUSTRY_KEY, *BAR_MEASURES)
+    return load_industry_bars(spark, read_feed(spark, root, "industry_bar_feed"),
+                              target or scratch_path(spark, "industry-bars"))
 
 
-def keyed_industry_flow(feed: DataFrame) -> DataFrame:
-    """One row per (trade_date, industry): the latest landing, NaN as null."""
-    rows = feed.select(*FLOW_KEY, "landed_at", *[nan_to_null(c).alias(c) for c in FLOW_COLUMNS])
-    return latest_per_key(rows, FLOW_KEY, ("landed_at", *FLOW_COLUMNS), list(FLOW_COLUMNS))
+def load_industry_flow(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
+    """Merge fund flows into the keyed table at ``target``, partitioned by month, NaN as null."""
+    rows = feed.select(*FLOW_KEY, *[nan_to_null(c).alias(c) for c in FLOW_COLUMNS], "landed_at",
+                       F.date_format("trade_date", "yyyyMM").alias("year_month"))
+    table = upsert_landed(spark, target, rows, FLOW_KEY, ("year_month",), ("industry", "trade_date"))
+    return table.select(*FLOW_KEY, *FLOW_COLUMNS)
 
 
 def load_industry_flow_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """The keyed industry flow table, partitioned by month of trade date."""
-    target = target or scratch_path(spark, "industry-flow")
-    rows = (keyed_industry_flow(read_feed(spark, root, "industry_flow_feed"))
-            .withColumn("year_month", F.date_format("trade_date", "yyyyMM")))
-    write_table(rows, target, ("year_month",), mode="overwrite", static=True,
-                sort_by=("industry", "trade_date"))
-    return read_table(spark, target).select(*FLOW_KEY, *FLOW_COLUMNS)
+    """The keyed industry flow table."""
+    return load_industry_flow(spark, read_feed(spark, root, "industry_flow_feed"),
+                              target or scratch_path(spark, "industry-flow"))
 
 
 def board_flow_leaders(flows: DataFrame, bars: DataFrame, as_of: str, days: int = 30) -> DataFrame:

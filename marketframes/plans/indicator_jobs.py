@@ -215,7 +215,7 @@ r AS (
     WHERE p.d IS NOT NULL
 )
 SELECT p.symbol, p.trade_date,
-       CASE WHEN r.rn IS NULL THEN NULL WHEN abs(r.g + r.l) < 1e-8 THEN 0.0
+       CASE WHEN r.rn IS NULL THEN NULL WHEN r.g + r.l = 0 THEN 0.0
             ELSE 100 * r.g / (r.g + r.l) END AS rsi
 FROM p LEFT JOIN r ON r.symbol = p.symbol AND r.rn = p.rn
 """

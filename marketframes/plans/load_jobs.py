@@ -134,7 +134,9 @@ def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None,
     monthly bars; any other day rebuilds the bars of the last 90 (weekly)
     or 180 (monthly) days from the stored daily bars, the window widened back
     to a whole period so no stored bar is replaced by a partial one.
-    Rebuilt bars replace the stored bars of their window and carry the
+    A rebuilt bar replaces the stored bar of its symbol, adjust type and period,
+    whatever day that is dated; stored bars without daily rows stay.  A feed bar
+    in turn replaces the rebuilt bar of its period.  Rebuilt bars carry the
     latest landing of their daily rows as their stamps.  ``force`` takes the
     feed's weekly and monthly bars whatever the day.  Every landed row is
     merged by landing order, so restated history is always picked up.
@@ -152,6 +154,17 @@ def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None,
     for freq, label in (("weekly", week_end_friday), ("monthly", month_end)):
         if force or _is_period_end(as_of, freq):
             merge(rows.where(F.col("freq") == freq))
+            stored = read_table(spark, target, STOCK_BAR_TABLE).where(F.col("freq") == freq)
+            bucket = ("symbol", "adjust", label("trade_date").alias("bucket"))
+            landed = stored.where("batch_id IS NOT NULL").select(*bucket).distinct()
+            rebuilt = stored.where("batch_id IS NULL")
+            stale = rebuilt.select(*BAR_KEY, *BAR_PARTITIONS[3:], "market", *bucket[2:]).join(
+                landed, ["symbol", "adjust", "bucket"], "left_semi").checkpoint()
+            if not stale.isEmpty():
+                replace_table_rows(spark, target, STOCK_BAR_TABLE, BAR_PARTITIONS,
+                                   stale.select(*BAR_PARTITIONS).distinct(),
+                                   lambda cur, gone=stale: cur.join(gone.select(*BAR_KEY), list(BAR_KEY), "left_anti"),
+                                   BAR_SORT)
             continue
         start = F.lit(_window_start(as_of, lookback[freq], freq).isoformat()).cast("date")
         end = F.lit(as_of).cast("date")
@@ -166,9 +179,12 @@ def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None,
                    .withColumn("updated_at", F.col("landed_at")))
         lo, hi = label(start), label(end)
 
-        def rewrite(current: DataFrame, rebuilt=rebuilt, freq=freq, lo=lo, hi=hi) -> DataFrame:
-            stale = (F.col("freq") == freq) & F.col("trade_date").between(lo, hi)
-            return (current.where(~stale)
+        renewed = rebuilt.select("symbol", "adjust", "freq", F.col("trade_date").alias("bucket"))
+
+        def rewrite(current: DataFrame, rebuilt=rebuilt, renewed=renewed, label=label) -> DataFrame:
+            kept = (current.withColumn("bucket", label("trade_date"))
+                    .join(renewed, ["symbol", "adjust", "freq", "bucket"], "left_anti"))
+            return (kept.select(*STOCK_BAR_TABLE.names)
                     .unionByName(rebuilt.select(*STOCK_BAR_TABLE.names)))
 
         touched = (read_table(spark, target, STOCK_BAR_TABLE)
@@ -535,17 +551,13 @@ def staged_bulk_load(spark: SparkSession, staged: DataFrame, target: str) -> Dat
 # ---------------------------------------------------------------------------
 # Holder-cost (chip) distribution.
 
-def load_chip_distribution(spark: SparkSession, chips: DataFrame, universe: DataFrame,
-                           target: str) -> DataFrame:
-    """Replace the chip distribution table at ``target`` with the rows of listed symbols.
+def load_chip_distribution(spark: SparkSession, chips: DataFrame, target: str) -> DataFrame:
+    """Replace the chip distribution table at ``target`` with the landed rows of every symbol.
 
-    ``chips`` holds landed rows of every symbol, already tagged with their
-    symbol; rows of symbols outside ``universe`` (the spot list) are left
-    out by a semi join.  The table is replaced whole, partitioned by month
-    of trade date, with NaN stored as null.
+    Symbols that are no longer listed keep their rows.  The table is replaced
+    whole, partitioned by month of trade date, with NaN stored as null.
     """
-    listed = chips.join(universe.select("symbol").distinct(), "symbol", "left_semi")
-    rows = listed.withColumn("year_month", month_key("trade_date"))
+    rows = chips.withColumn("year_month", month_key("trade_date"))
     clean = rows.select(*[nan_to_null(f.name).alias(f.name)
                           if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
                           for f in rows.schema.fields])

@@ -14,7 +14,9 @@ from ..operators.bars import with_real_dates
 from ..operators.joins import broadcast_if_small
 from ..operators.master import (attach_concepts, attach_industry, build_security_master,
                                 top_boards)
+from ..session import scratch_path
 from ..sources.feeds import read_feed
+from ..sources.tables import overwrite_snapshot, read_table
 
 # Market of a symbol by its first three characters, in SQL.
 MARKET_CASE_SQL = """CASE WHEN substr({s}, 1, 3) = '688' THEN 'STAR'
@@ -32,10 +34,12 @@ def _boards(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_feed(spark, root, "board_feed"), read_feed(spark, root, "board_member_feed")
 
 
-def build_security_master_job(spark: SparkSession, root: str) -> DataFrame:
-    """The full security master built from the spot snapshot and the boards."""
+def build_security_master_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace the security master table at ``target`` with one built from the spot snapshot and the boards."""
+    target = target or scratch_path(spark, "security-master")
     boards, members = _boards(spark, root)
-    return build_security_master(_spot(spark, root), boards, members)
+    overwrite_snapshot(build_security_master(_spot(spark, root), boards, members), target)
+    return read_table(spark, target)
 
 
 # The security master in SQL.

@@ -20,11 +20,11 @@ from pyspark.sql import types as T
 from ..functions.codes import classify_market, nan_to_null
 from ..operators.joins import broadcast_if_small, join_single_row
 from ..operators.bars import BAR_KEY, LANDING_ORDER, label_feed, latest_per_key, with_real_dates
-from ..operators.merge import (DuplicateKeyError, append_strict, insert_missing, replace_range,
+from ..operators.merge import (DuplicateKeyError, check_strict_append, missing_rows, replace_range,
                                upsert, upsert_selected)
 from ..session import scratch_path
 from ..sources.feeds import BAR_MEASURES, FEED_SCHEMAS, read_feed
-from ..sources.tables import merge_into_table, read_table, replace_table_rows, write_table
+from ..sources.tables import append_to_table, merge_into_table, read_table, replace_table_rows, write_table
 
 CUTOFF = "2024-01-01"
 BAR_PARTITIONS = ("adjust", "market", "freq", "trade_year")
@@ -103,8 +103,8 @@ def insert_missing_job(spark: SparkSession, root: str, cutoff: str = CUTOFF) ->
     """Insert the first batch row of each key the stored table lacks."""
     stored, batch = stored_and_batch(spark, root, cutoff)
     path = _stored_table(spark, stored, "bars-insert-missing")
-    merge_into_table(spark, path, _with_market(batch), BAR_TABLE_SCHEMA, BAR_PARTITIONS,
-                     lambda cur, b: insert_missing(cur, b, BAR_KEY, LANDING_ORDER), BAR_SORT)
+    append_to_table(spark, path, _with_market(batch), BAR_TABLE_SCHEMA, BAR_PARTITIONS,
+                    lambda cur, b: missing_rows(cur, b, BAR_KEY, LANDING_ORDER), BAR_SORT)
     return _read_bars(spark, path)
 
 
@@ -118,9 +118,13 @@ def append_strict_job(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> D
     stored, batch = stored_and_batch(spark, root, cutoff)
     path = _stored_table(spark, stored, "bars-append-strict")
     rows = _with_market(batch).select(*BAR_TABLE_SCHEMA.names)
+
+    def accepted(current: DataFrame, new: DataFrame) -> DataFrame:
+        check_strict_append(current, new, BAR_KEY)
+        return new
+
     try:
-        merge_into_table(spark, path, rows, BAR_TABLE_SCHEMA, BAR_PARTITIONS,
-                         lambda cur, b: append_strict(cur, b, BAR_KEY), BAR_SORT)
+        append_to_table(spark, path, rows, BAR_TABLE_SCHEMA, BAR_PARTITIONS, accepted, BAR_SORT)
     except DuplicateKeyError as exc:
         warnings.warn(f"strict append rejected: {exc}", stacklevel=2)
     return _read_bars(spark, path)

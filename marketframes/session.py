@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -49,21 +50,21 @@ def build_session(master: str | None = None, app_name: str = "marketframes",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  When it
+    Returns the folder the context already uses; setting it again would nest a
+    new folder in it each time.  Else reads ``spark.checkpoint.dir``.  When that
     is unset on a local-mode session a fresh temporary folder is registered;
     on a cluster an unset value is an error, because a machine-local folder
     would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
+    if not sc.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="marketframes-ckpt-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+        if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+            root = tempfile.mkdtemp(prefix="marketframes-ckpt-")
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -22,12 +22,16 @@ from ..session import checkpoint_root
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
+    """True unless ``path`` is missing or an empty folder.
+
+    An unreadable table counts as existing, so that reading it raises and no
+    load takes it for an empty one and writes over it.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
         return False
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in files.listStatus(folder))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -124,9 +128,10 @@ def drop_partitions(spark: SparkSession, path: str, schema: T.StructType,
         return
     name = f"mf_tmp_{abs(hash(path)) % 10**12}"
     data_cols = [f for f in schema.fields if f.name not in partition_by]
-    part_cols = [schema[c] for c in partition_by]
-    spark.catalog.createTable(name, path=path, source="parquet",
-                              schema=T.StructType(data_cols + part_cols))
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    partitions = ", ".join(f"`{c}`" for c in partition_by)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet "
+              f"PARTITIONED BY ({partitions}) LOCATION '{path}'")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         select = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
@@ -162,6 +167,23 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, schema: T
     drop_partitions(spark, path, schema, partition_by, sorted(before - after))
 
 
+def append_to_table(spark: SparkSession, path: str, batch: DataFrame, schema: T.StructType,
+                    partition_by: Sequence[str],
+                    new_rows: Callable[[DataFrame, DataFrame], DataFrame],
+                    sort_by: Sequence[str] = ()) -> None:
+    """Add ``new_rows(current, batch)`` to the table at ``path``; its files stay as they are.
+
+    ``current`` holds the stored rows of the partitions the batch touches.
+    The rows to add are fixed by a checkpoint before the first is written.
+    """
+    checkpoint_root(spark)
+    current = spark.createDataFrame([], schema)
+    if table_exists(spark, path):
+        current = _touched(read_table(spark, path, schema), batch, partition_by)
+    rows = new_rows(current, batch).select(*schema.names).checkpoint(eager=True)
+    write_table(rows, path, partition_by, mode="append", sort_by=sort_by)
+
+
 def replace_table_rows(spark: SparkSession, path: str, schema: T.StructType,
                        partition_by: Sequence[str], touched: DataFrame,
                        rewrite: Callable[[DataFrame], DataFrame],

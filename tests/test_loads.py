@@ -154,7 +154,7 @@ def test_incremental_loads_equal_one_full_load(spark, sf_small, tmp_path):
     assert rows(stepped) == rows(full)
 
 
-def test_chip_load_keeps_listed_symbols_and_replaces_the_table(spark, tmp_path):
+def test_chip_load_keeps_all_symbols_and_replaces_the_table(spark, tmp_path):
     target = str(tmp_path / "chips")
     spark.createDataFrame([("old", dt.date(2020, 1, 2), 0.5)],
                           "symbol string, trade_date date, profit_ratio double").write.parquet(target)
@@ -162,7 +162,7 @@ def test_chip_load_keeps_listed_symbols_and_replaces_the_table(spark, tmp_path):
         [("000001", dt.date(2024, 1, 2), 0.25), ("000001", dt.date(2024, 2, 1), float("nan")),
          ("999999", dt.date(2024, 1, 2), 0.75)],
         "symbol string, trade_date date, profit_ratio double")
-    universe = spark.createDataFrame([("000001",)], "symbol string")
-    out = load_jobs.load_chip_distribution(spark, chips, universe, target)
+    out = load_jobs.load_chip_distribution(spark, chips, target)
     got = sorted((r.symbol, str(r.trade_date), r.profit_ratio) for r in out.collect())
-    assert got == [("000001", "2024-01-02", 0.25), ("000001", "2024-02-01", None)]
+    assert got == [("000001", "2024-01-02", 0.25), ("000001", "2024-02-01", None),
+                   ("999999", "2024-01-02", 0.75)]
