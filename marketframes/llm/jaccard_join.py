@@ -99,16 +99,20 @@ def _signatures(counts: Broadcast, width: int, percent: int):
     return signature
 
 
-def _shingle_sets(width: int):
-    """A column function: text to its distinct shingles."""
-    @F.arrow_udf("array<bigint>")
-    def shingle_set(texts: pa.Array) -> pa.Array:
-        rows = []
+def _overlap(width: int):
+    """A column function: two texts to how many distinct shingles they share and hold together."""
+    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
         for _, words, bounds in hashed_words(texts):
             grams, ends = shingles(words, bounds, width)
-            rows += [np.unique(grams[a:b]).view(np.int64) for a, b in zip(ends[:-1], ends[1:])]
-        return pa.array(rows, pa.list_(pa.int64()))
-    return shingle_set
+            yield from (np.unique(grams[a:b]) for a, b in zip(ends[:-1], ends[1:]))
+
+    @F.arrow_udf("struct<shared:int,total:int>")
+    def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
+        counts = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b))
+                  for a, b in zip(sets(left), sets(right))]
+        shared, total = (np.array(counts, dtype=np.int32).reshape(-1, 2).T)
+        return pa.StructArray.from_arrays([pa.array(shared), pa.array(total - shared)], ["shared", "total"])
+    return overlap
 
 
 def _spare(percent: int) -> Column:
@@ -140,15 +144,13 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
     pairs = pairs.checkpoint()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = nodes.join(ends, "node").select("node", "first")
-    sets = (texts.join(broadcast_if_small(wanted), texts["row"] == wanted["first.row"])
-            .where(texts["id"].eqNullSafe(F.col("first.id")))
-            .dropDuplicates(["node"])
-            .select("node", _shingle_sets(width)("text").alias("grams")))
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("left")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("right")), "b"))
-    shared = F.size(F.array_intersect("left", "right"))
-    return (both.select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("total"))
-            .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared")))
+    whole = (texts.join(broadcast_if_small(wanted), texts["row"] == wanted["first.row"])
+             .where(texts["id"].eqNullSafe(F.col("first.id")))
+             .select("node", "text").dropDuplicates(["node"]))
+    both = (pairs.join(whole.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+            .join(whole.select(F.col("node").alias("b"), F.col("text").alias("right")), "b"))
+    return (both.select("a", "b", _overlap(width)("left", "right").alias("found"))
+            .where(100 * F.col("found.shared") >= percent * F.col("found.total"))
             .select("a", "b").checkpoint())
 
 
@@ -177,8 +179,11 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
 
     tokens = nodes.select("node", "size", "commonness", F.posexplode("prefix").alias("place", "token"))
-    met = tokens.groupBy("token").count().where("count > 1").select("token")
-    shared = tokens.join(met, "token").checkpoint()
+    met = (tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("place").alias("nearest"))
+           .where("n > 1").select("token", "nearest"))
+    shared = (tokens.join(met, "token")
+              .where(percent * (F.col("place") + F.col("nearest")) <= (100 - percent) * F.col("size"))
+              .drop("nearest").checkpoint())
 
     typical = (shared.groupBy("token")
                .agg(F.max(F.struct("commonness", "node", "size", "place")).alias("top"))
@@ -191,7 +196,7 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = _verified(near, nodes, texts, width, percent)
     labels = connected_components(links)
 
-    apart = (shared.join(labels, "node", "left")
+    apart = (shared.join(broadcast_if_small(labels), "node", "left")
              .withColumn("label", F.coalesce("label", "node")))
     mixed = apart.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     apart = (apart.join(mixed.where("low <> high").select("token"), "token")
