@@ -188,9 +188,11 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     typical = (shared.groupBy("token")
                .agg(F.max(F.struct("commonness", "node", "size", "place")).alias("top"))
                .select("token", "top.*"))
-    near = shared.alias("a").join(typical.alias("b"), "token").where("a.node <> b.node").where(_may_link(percent))
+    near = (shared.alias("a").join(typical.alias("b"), "token").where("a.node <> b.node").where(_may_link(percent))
+            .groupBy("a.node").agg(F.max(F.struct("b.commonness", "b.node")).alias("top"))
+            .select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct())
     parity = nodes.select("node", "size", "parity")
-    near = (_pairs(near).alias("p").join(parity.alias("a"), F.col("p.a") == F.col("a.node"))
+    near = (near.alias("p").join(parity.alias("a"), F.col("p.a") == F.col("a.node"))
             .join(parity.alias("b"), F.col("p.b") == F.col("b.node"))
             .where(_suffix_filter(percent)).select("p.a", "p.b"))
     links = _verified(near, nodes, texts, width, percent)
