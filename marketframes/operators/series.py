@@ -267,3 +267,22 @@ def combine_scaled(df: DataFrame, columns: Sequence[str], weights: Sequence[floa
         term = F.lit(float(wt)) * minmax_scaled(c, keys)
         total = term if total is None else total + term
     return df.withColumn(out, total)
+
+
+def combine_frames(frames: Sequence[DataFrame], weights: Sequence[float] | None = None,
+                   keys: Sequence[str] = ("symbol",), order: str = "trade_date",
+                   out: str = "combined") -> DataFrame:
+    """Weighted sum of separately computed series on the dates they share.
+
+    Each frame holds the keys, the order column and its values in the first
+    other column, one row per key and date.  Dates that a key lacks in any
+    frame are dropped before scaling; weights work as in ``combine_scaled``.
+    """
+    if not frames:
+        raise ValueError("combine_frames needs at least one frame")
+    joined, columns = None, [f"_series_{i}" for i in range(len(frames))]
+    for frame, name in zip(frames, columns):
+        value = next(c for c in frame.columns if c not in (*keys, order))
+        part = frame.select(*keys, order, F.col(value).alias(name))
+        joined = part if joined is None else joined.join(part, [*keys, order])
+    return combine_scaled(joined, columns, weights, keys, out).select(*keys, order, out)

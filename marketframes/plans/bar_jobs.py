@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import (count_months, count_weeks, is_month_end, is_week_end,
@@ -90,15 +90,22 @@ MONTHLY_BARS_SQL = _period_rollup_sql("CAST(last_day(trade_date) AS DATE)", "mon
 
 def stock_bars(spark: SparkSession, root: str, extra: Sequence[str] = (),
                freq: str | None = None, adjust: str | None = None,
-               measures: Sequence[str] = BAR_MEASURES) -> DataFrame:
+               measures: Sequence[str] = BAR_MEASURES, start: str | Column | None = None,
+               end: str | Column | None = None) -> DataFrame:
     """Keyed stock bars of the landed feed under ``root``.
 
     ``freq`` and ``adjust`` select one frequency and adjust type on the raw
     request codes before deduplication, so the selection reaches the scan.
+    So do the inclusive date bounds: the feed's dates are ISO text, which
+    sorts like the dates themselves.
     """
     feed = read_feed(spark, root, "stock_bar_feed")
     if freq is not None or adjust is not None:
         feed = feed.where(raw_code_filter(freq, adjust))
+    if start is not None:
+        feed = feed.where(F.col("trade_date") >= F.lit(start).cast("string"))
+    if end is not None:
+        feed = feed.where(F.col("trade_date") <= F.lit(end).cast("string"))
     return keyed_bars(feed, extra, measures)
 
 
@@ -150,7 +157,8 @@ RANGE_WEEKLY_BARS_SQL = _range_rollup_sql("2024-01-01", "2024-12-31", "weekly")
 def rollup_range_job(spark: SparkSession, root: str, start: str = "2024-01-01",
                      end: str = "2024-12-31", period: str = "weekly") -> DataFrame:
     """Weekly (Monday-to-Sunday, labelled Friday) or monthly bars for a date range."""
-    return rollup_range(daily_bars(spark, root, measures=ROLLUP_MEASURES), start, end, period)
+    bars = stock_bars(spark, root, freq="daily", measures=ROLLUP_MEASURES, start=start, end=end)
+    return rollup_range(bars, start, end, period)
 
 
 def resample_job(spark: SparkSession, root: str, rule: str = "week") -> DataFrame:
@@ -236,7 +244,16 @@ def scan_bars_multi_job(spark: SparkSession, root: str, symbols: Sequence[str] |
         wanted = listed.unionByName(spark.createDataFrame([("999999",)], "symbol string"))
     else:
         wanted = spark.createDataFrame([(s,) for s in symbols], "symbol string")
-    return scan_bars_multi(stock_bars(spark, root), wanted)
+    bars = stock_bars(spark, root, freq="daily", adjust="hfq",
+                      measures=("open", "close", "high", "low", "volume"))
+    return scan_bars_multi(bars, wanted)
+
+
+def recent_start(as_of: str, days: int, period: str | None = None) -> Column:
+    """First day of the week or month that holds the day ``days`` before ``as_of``."""
+    period = period or ("weekly" if days <= 90 else "monthly")
+    cut = F.date_sub(F.lit(as_of).cast("date"), days)
+    return F.date_sub(week_end_friday(cut), 6) if period == "weekly" else F.trunc(cut, "month")
 
 
 def scan_recent_bars(bars: DataFrame, as_of: str = "2024-12-31", days: int = 90,
@@ -247,21 +264,18 @@ def scan_recent_bars(bars: DataFrame, as_of: str = "2024-12-31", days: int = 90,
     the weekly job) or calendar month (180 days, the monthly job) that holds
     ``as_of - days``, so a rollup of the result never sees a partial period.
     """
-    period = period or ("weekly" if days <= 90 else "monthly")
-    cut = F.date_sub(F.lit(as_of).cast("date"), days)
-    lower = (F.date_sub(week_end_friday(cut), 6) if period == "weekly"
-             else F.trunc(cut, "month"))
     return (bars.where((F.col("freq") == "daily")
                        & (F.col("trade_date") <= F.lit(as_of).cast("date"))
-                       & (F.col("trade_date") >= lower))
+                       & (F.col("trade_date") >= recent_start(as_of, days, period)))
             .select("symbol", "adjust", "trade_date", "close"))
 
 
 def scan_recent_bars_job(spark: SparkSession, root: str, as_of: str = "2024-12-31",
                          days: int = 90) -> DataFrame:
     """Daily closes of the last ``days`` days to ``as_of``, widened back to a whole period."""
-    return scan_recent_bars(stock_bars(spark, root, freq="daily", measures=("close",)), as_of,
-                            days)
+    bars = stock_bars(spark, root, freq="daily", measures=("close",),
+                      start=recent_start(as_of, days), end=as_of)
+    return scan_recent_bars(bars, as_of, days)
 
 
 def bar_metrics_job(spark: SparkSession, root: str) -> DataFrame:

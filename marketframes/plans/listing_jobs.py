@@ -229,6 +229,24 @@ def scan_seat_detail_job(spark: SparkSession, root: str, symbol: str | None = No
     return scan_seat_detail(seats, symbol, trade_date, side)
 
 
+REPORTS = {
+    "hot_stocks": hot_stocks_job,
+    "institution_behavior": institution_behavior_job,
+    "active_branches": active_branches_job,
+    "post_listing_performance": post_listing_performance_job,
+    "stock_selection": stock_selection_job,
+    "summary": listing_summary_job,
+    "seat_detail": scan_seat_detail_job,
+}
+
+
+def listing_report(spark: SparkSession, root: str, name: str, **options: object) -> DataFrame:
+    """The listing report called ``name``, with that report's own options."""
+    if name not in REPORTS:
+        raise ValueError(f"unknown listing report {name!r}; use one of {', '.join(REPORTS)}")
+    return REPORTS[name](spark, root, **options)
+
+
 # Buy-side seats of the first stock-day of the seat feed.
 SEAT_DETAIL_SQL = """
 WITH f AS (SELECT symbol, trade_date FROM seat_feed ORDER BY trade_date, symbol LIMIT 1)

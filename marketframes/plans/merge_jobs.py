@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.codes import classify_market, nan_to_null
-from ..operators.joins import broadcast_if_small, join_single_row
+from ..operators.joins import join_single_row
 from ..operators.bars import BAR_KEY, LANDING_ORDER, label_feed, latest_per_key, with_real_dates
 from ..operators.merge import (DuplicateKeyError, check_strict_append, missing_rows, replace_range,
                                upsert, upsert_selected)
@@ -191,13 +191,13 @@ def incremental_delta(batch: DataFrame, latest: DataFrame, start: str = "2005-01
 
     Symbols without history start at ``start``; ``force`` keeps every batch
     row from ``start`` on, so restated history is reloaded.  ``latest`` has
-    one row per symbol, so the left join never multiplies batch rows; it is
-    broadcast once its size is checked, so a hot symbol is not one task.
+    one row per symbol, so the left join never multiplies batch rows; adaptive
+    execution broadcasts it once the aggregate's measured size allows.
     """
     floor = F.lit(start).cast("date")
     if force:
         return batch.where(F.col("trade_date") >= floor)
-    latest = broadcast_if_small(latest.select("symbol", F.col("latest").alias("_latest")))
+    latest = latest.select("symbol", F.col("latest").alias("_latest"))
     joined = batch.join(latest, "symbol", "left")
     return (joined.where(F.col("trade_date") >= F.coalesce(F.col("_latest"), floor))
             .drop("_latest"))

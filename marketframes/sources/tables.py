@@ -151,14 +151,16 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, schema: T
     """Merge ``batch`` into the table at ``path`` with ``merge(current, batch)``.
 
     Only partitions holding batch rows are read and rewritten.  Partitions
-    that the merge leaves empty are removed.
+    that the merge leaves empty are removed.  The batch is computed once and
+    checkpointed, as its partition values and the merge both need it.
     """
+    checkpoint_root(spark)
+    batch = batch.checkpoint()
     if not table_exists(spark, path):
         empty = spark.createDataFrame([], schema)
         merged = merge(empty, batch)
         write_table(merged.select(*schema.names), path, partition_by, sort_by=sort_by)
         return
-    checkpoint_root(spark)
     current = _touched(read_table(spark, path, schema), batch, partition_by)
     merged = merge(current, batch).select(*schema.names).checkpoint(eager=True)
     before = {tuple(r) for r in current.select(*partition_by).distinct().collect()}
@@ -177,6 +179,7 @@ def append_to_table(spark: SparkSession, path: str, batch: DataFrame, schema: T.
     The rows to add are fixed by a checkpoint before the first is written.
     """
     checkpoint_root(spark)
+    batch = batch.checkpoint()
     current = spark.createDataFrame([], schema)
     if table_exists(spark, path):
         current = _touched(read_table(spark, path, schema), batch, partition_by)

@@ -41,6 +41,13 @@ def test_close_only_jobs_read_only_the_close(spark, sf_small):
     assert scan and all("amplitude" not in line and "turnover" not in line for line in scan)
 
 
+def test_date_ranges_reach_the_scan(spark, sf_small):
+    for job in (bar_jobs.scan_recent_bars_job, bar_jobs.rollup_range_job):
+        pushed = [line for line in _plan(job(spark, sf_small)).splitlines() if "PushedFilters" in line]
+        assert pushed and all("GreaterThanOrEqual(trade_date,2024-" in line
+                              and "LessThanOrEqual(trade_date,2024-12-31)" in line for line in pushed)
+
+
 def test_end_of_series_frames_are_running_frames(spark, sf_small):
     plan = _plan(series_jobs.fill_interpolate_job(spark, sf_small))
     assert "unboundedfollowing" not in plan.lower()

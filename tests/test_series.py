@@ -7,8 +7,8 @@ import os
 
 import pytest
 
-from marketframes.operators.series import (align_series, clip_outliers, combine_scaled,
-                                           fill_backward, fill_forward, fill_gaps,
+from marketframes.operators.series import (align_series, clip_outliers, combine_frames,
+                                           combine_scaled, fill_backward, fill_forward, fill_gaps,
                                            fill_interpolate, mask_outliers, normalize_minmax,
                                            normalize_zscore)
 from marketframes.plans import series_jobs
@@ -103,6 +103,16 @@ def test_combined_weights_fall_back_to_equal(spark):
     assert got == [0.0, 2.0, None]
 
 
+def test_frames_combine_on_shared_dates(spark):
+    first = _series(spark, [100.0, 1.0, 3.0, 5.0])
+    second = _series(spark, [0.0, 20.0, 10.0, 30.0, 90.0]).where("trade_date > '2024-01-01'")
+    got = combine_frames([first, second.withColumnRenamed("close", "other")], weights=[1.0, 2.0])
+    assert got.columns == ["symbol", "trade_date", "combined"]
+    assert _values(got, "combined") == [1.0, 0.5, 3.0]
+    with pytest.raises(ValueError):
+        combine_frames([])
+
+
 def test_align_keeps_shared_dates_only(spark):
     rows = [("a", dt.date(2024, 1, d), 1.0) for d in (1, 2, 3)] + \
            [("b", dt.date(2024, 1, d), 2.0) for d in (2, 3, 4)]
