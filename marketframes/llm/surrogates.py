@@ -32,7 +32,8 @@ KINDS = {
     "card": r"(?<![0-9])(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
     "name": rf"\b(?:{TITLES['f']}|{TITLES['m']})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?",
 }
-ANY_KIND = "|".join(KINDS.values())
+#: All of them start a number or follow no letter or digit, which spares the search most places inside words.
+ANY_KIND = rf"(?:(?<![0-9A-Za-z])|(?<![0-9])(?=[0-9]))(?:{'|'.join(KINDS.values())})"
 #: Cheap to test, and true of every text that holds one of the above.
 MAY_HOLD = rf"[0-9@]|(?:{TITLES['f']}|{TITLES['m']})"
 SYLLABLES = {"latin": ("ba de fi go lu ma ne ri so tu va be do fa ki lo", "na|ra|lia|sa", "n|r|lo|s"),
@@ -142,8 +143,9 @@ def replace_personal_data(docs: DataFrame, text_column: str = "text", key: str =
     text = docs[text_column]
     holds = F.coalesce(text.rlike(MAY_HOLD) & text.rlike(ANY_KIND), F.lit(False))
     found = F.regexp_extract_all(text, F.lit(ANY_KIND), F.lit(0))
-    places = (docs.where(holds).select(F.xxhash64(text).alias("row"), F.explode(F.array_distinct(found)).alias("value"))
-              .distinct().checkpoint())
+    places = (docs.where(text.rlike(MAY_HOLD))
+              .select(F.xxhash64(text).alias("row"), F.explode_outer(F.array_distinct(found)).alias("value"))
+              .where("value IS NOT NULL").distinct().checkpoint())
     surrogates = distinct_surrogates(places.select("value").distinct(), key)
     by_text = (places.join(surrogates, "value").groupBy("row")
                .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates")))
