@@ -136,12 +136,20 @@ class WordEncoder:
         runs = [text] if SEPARATORS.search(text) else text.split()
         return chain.from_iterable(map(self.runs.__getitem__, runs))
 
+    def decode(self, ids: list[int]) -> str:
+        """The written tokens, one space between."""
+        return " ".join(map(self.tokens.__getitem__, ids))
+
 
 @functools.lru_cache(maxsize=2)
 def word_encoder(folder: str | None) -> WordEncoder:
     return WordEncoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def _id_lists(flat: array, ends: list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, dtype=np.int32)))
+
+
 def encode_words(tokenizer_dir: str | None = None):
     """A column function: whole text to token ids (null: none).  The folder defaults to TOKENIZER_DIR."""
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
@@ -150,7 +158,7 @@ def encode_words(tokenizer_dir: str | None = None):
         for text in texts:
             flat.extend(encoder.encode(text.as_py() or ""))
             ends.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, dtype=np.int32)))
+        return _id_lists(flat, ends)
     return encode
 
 
@@ -158,17 +166,32 @@ def decode_words(tokenizer_dir: str | None = None):
     """A column function: token ids to their written tokens, one space between (null: empty)."""
     @F.arrow_udf(T.StringType())
     def decode(ids: pa.Array) -> pa.Array:
-        token = word_encoder(tokenizer_dir).tokens.__getitem__
-        return pa.array([" ".join(map(token, own.values.to_pylist())) if own.is_valid else "" for own in ids],
-                        pa.string())
+        encoder = word_encoder(tokenizer_dir)
+        return pa.array([encoder.decode(own.values.to_pylist()) if own.is_valid else "" for own in ids], pa.string())
     return decode
 
 
+def recode_words(tokenizer_dir: str | None = None):
+    """A column function: whole text to its token ids and the text they decode to.
+
+    The same as encoding and then decoding, without sending the ids back for it.
+    """
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def recode(texts: pa.Array) -> pa.Array:
+        encoder, flat, ends, decoded = word_encoder(tokenizer_dir), array("i"), [0], []
+        for text in texts:
+            ids = encoder.encode(text.as_py() or "")
+            flat.extend(ids)
+            ends.append(len(flat))
+            decoded.append(encoder.decode(ids))
+        return pa.StructArray.from_arrays([_id_lists(flat, ends), pa.array(decoded, pa.string())], ["ids", "decoded"])
+    return recode
+
+
 def encoded_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
-    encoded = docs.select("doc_id", encode_words()("text").alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode_words()("ids").alias("decoded"))
+    decoded = docs.select("doc_id", recode_words()("text").alias("coded")).select("doc_id", "coded.*")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -83,6 +83,8 @@ def test_word_pieces_equal_the_tokenizer_library(spark):
     model = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     rows = (documents(spark, texts).select("doc_id", word_bpe.encode_words()("text").alias("ids"))
             .select("doc_id", "ids", word_bpe.decode_words()("ids").alias("decoded")).collect())
+    at_once = documents(spark, texts).select("doc_id", word_bpe.recode_words()("text").alias("coded"))
+    assert sorted(at_once.select("doc_id", "coded.*").collect()) == sorted(rows)
     for row in rows:
         ids = model.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert row.ids == ids and row.decoded == model.decode(ids, skip_special_tokens=False)
