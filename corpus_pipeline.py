@@ -36,7 +36,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
+    """Packed sequences: the token ids of each piece of each document, and where they lie."""
     return packed_documents(docs)
 
 

@@ -180,12 +180,12 @@ def pack_examples(examples: DataFrame, key: Column, text: Column, prompt: Column
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:
-    """Pack whole documents, every token bearing loss, and describe the pieces."""
-    pieces = pack_examples(docs, docs["doc_id"], docs["text"])
-    return pieces.select(F.col("key").alias("doc_id"), "start", "length", F.crc32("token_ids").alias("ids_crc32"),
-                         "doc_tokens", "sequence_id", "offset")
+    """Whole documents in packed sequences, every token bearing loss; the pieces of ``pack_examples`` by ``doc_id``."""
+    return pack_examples(docs, docs["doc_id"], docs["text"]).withColumnRenamed("key", "doc_id")
 
 
 def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in sequences of at most 1024 tokens."""
-    return packed_documents(spark.read.parquet(os.path.join(root, "documents.parquet")).select("doc_id", "text"))
+    """Where all documents lie in sequences of at most 1024 tokens, with a checksum of each piece's ids."""
+    docs = spark.read.parquet(os.path.join(root, "documents.parquet")).select("doc_id", "text")
+    return packed_documents(docs).select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
+                                         "doc_tokens", "sequence_id", "offset")

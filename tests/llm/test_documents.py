@@ -12,6 +12,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketframes.llm import (jaccard_join, language_id, license_scan, packing, quality_rules, surrogates, word_bpe)
 
 WORDS = [f"{a}{b}" for a in ("ra", "lo", "mi", "te", "su", "ka") for b in ("n", "pe", "vo", "st", "", "dri")]
@@ -78,6 +79,16 @@ def test_packed_pieces_hold_every_token_once(spark):
         assert len(own) <= 5 and sum(p.loss_tokens for p in own) <= 200
 
 
+def test_training_sequences_hold_their_tokens(spark):
+    texts = [*ODD, " ".join(prose(8, 1500))]
+    pieces = corpus_pipeline.training_sequences(spark, documents(spark, texts), "").collect()
+    model = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i, text in enumerate(texts):
+        own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
+        ids = np.frombuffer(b"".join(p.token_ids for p in own), "<u4").tolist()
+        assert ids == [*model.encode(text or "", add_special_tokens=False).ids, 0]
+
+
 def test_word_pieces_equal_the_tokenizer_library(spark):
     texts = [*ODD, "ab" * 400, "a\x1cb\u200bc <|startoftext|>", " ".join(prose(6, 200))]
     model = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
