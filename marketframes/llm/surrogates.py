@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 TITLES = {"f": "Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа", "m": "Mr|Herr|Señor|Monsieur|Господин"}
+#: Parts of a name that do not tell who is meant; surrogates keep them.
+RANKS, PARTICLES = "Dr|Prof|St", "von|van|vom|zu|der|den|de|del|della|di|da|dos|du|la|las|los|le|ten|ter"
+_IN_WORD = r"[\p{L}\p{M}\p{N}_]"
+#: An initial or rank before more of the name, or a word with its particles (McDonald, O'Neill, Smith-Jones,
+#: de la Cruz) but without the 's of "Smith's".  Another title starts another name.
+_NAME_PART = (rf"(?:(?:\p{{Lu}}|{RANKS})\.(?=[ -]?(?:\p{{Lu}}|[dl]['’]\p{{Lu}}|(?:{PARTICLES}) ))|"
+              rf"(?:(?:{PARTICLES}) )*+(?:[dl]['’])?(?!(?:{TITLES['f']}|{TITLES['m']})(?!{_IN_WORD}))\p{{Lu}}{_IN_WORD}*+"
+              rf"(?:['’](?!(?:s|d|ll|ve|re)(?!{_IN_WORD}))\p{{L}}{_IN_WORD}*+|-\p{{L}}{_IN_WORD}*+)*+)")
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 #: What is looked for, in this order; the first kind that fits a place takes it.
 KINDS = {
@@ -30,7 +38,7 @@ KINDS = {
              r"(?<![0-9A-Za-z+-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])",
     "identity": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
-    "name": rf"\b(?:{TITLES['f']}|{TITLES['m']})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<!{_IN_WORD})(?:{TITLES['f']}|{TITLES['m']})\.? {_NAME_PART}(?:[ -]?+{_NAME_PART})*+",
 }
 #: All of them start a number or follow no letter or digit, which spares the search most places inside words.
 ANY_KIND = rf"(?:(?<![0-9A-Za-z])|(?<![0-9])(?=[0-9]))(?:{'|'.join(KINDS.values())})"
@@ -68,21 +76,34 @@ def _card(value: Column, digest: Column) -> Column:
     return F.concat(body, F.get(ends, F.pmod(_number(digest, 60, 250), F.size(ends))))
 
 
-def _name(value: Column, digest: Column) -> Column:
-    """The title, then a given name that suits it if there was one, then a family name, in the same script."""
+def _name(value: Column, digest: Column, attempt: Column) -> Column:
+    """The title, then as many names as there were, in the same script.
+
+    Given names suit the title, the last is a family name, initials stay
+    initials; ranks, particles, blanks and hyphens are kept.  Every new attempt
+    makes names a syllable longer, so there are enough for all.
+    """
     title = F.regexp_extract(value, r"^\S+ ", 0)
-    words = F.size(F.split(value, "[ -]")) - 1
+    words = F.regexp_extract_all(F.expr(r"substring(value, length(regexp_extract(value, '^\\S+ ', 0)) + 1)"),
+                                 F.lit("([^ .-]+)([ .-]*)"), F.lit(0))
 
     def made(script: str) -> Column:
         parts, female, male = SYLLABLES[script]
         parts = F.array(*map(F.lit, parts.split()))
         ends = [F.array(*map(F.lit, x.split("|"))) for x in (female, male)]
 
-        def syllables(place: int) -> Column:
-            return F.initcap(F.concat(*[F.get(parts, _number(digest, place + i, 16)) for i in range(3)]))
-        given = F.concat(syllables(10), F.when(title.rlike(f"^(?:{TITLES['f']})"), F.get(ends[0], _number(digest, 20, 4)))
-                         .otherwise(F.get(ends[1], _number(digest, 20, 4))))
-        return F.concat(title, F.when(words > 1, F.concat(given, F.lit(" "))).otherwise(""), syllables(30))
+        def other(word: Column, at: Column) -> Column:
+            own, after = F.regexp_extract(word, "^[^ .-]+", 0), F.regexp_extract(word, "[ .-]*$", 0)
+            place = at * 11
+            name = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: F.get(
+                parts, _number(digest, place + i, 16))), ""))
+            end = F.when(title.rlike(f"^(?:{TITLES['f']})"), F.get(ends[0], _number(digest, place + 10, 4))).otherwise(
+                F.get(ends[1], _number(digest, place + 10, 4)))
+            more = at < F.size(words) - 1
+            return F.concat(F.when(more & own.rlike(f"^(?:{RANKS}|{PARTICLES})$"), own)
+                            .when(more & (F.length(own) == 1), F.substring(name, 1, 1))
+                            .when(more, F.concat(name, end)).otherwise(name), after)
+        return F.concat(title, F.array_join(F.transform(words, other), ""))
     return F.when(value.rlike(r"\p{IsCyrillic}"), made("cyrillic")).otherwise(made("latin"))
 
 
@@ -102,7 +123,7 @@ def _surrogate(key: str) -> Column:
                                          own, letters))
     reserved = F.concat_ws(".", 240 + _number(own, 0, 15), *[_number(own, i, 256) for i in (1, 2, 3)])
     return (F.when(kind == "email", mail).when(kind == "address", reserved).when(kind == "phone", phone)
-            .when(kind == "card", _card(value, own)).when(kind == "name", _name(value, own))
+            .when(kind == "card", _card(value, own)).when(kind == "name", _name(value, own, F.col("attempt")))
             .when(value.rlike("^[0-9A-Fa-f-]+$"), _disguised(value, own, "abcdef"))
             .otherwise(_disguised(value, own, letters)))
 

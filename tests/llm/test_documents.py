@@ -159,6 +159,24 @@ def test_surrogates_keep_form_and_identity(spark):
     assert "Mrs. " in second and second.endswith("version 3.0")
 
 
+def test_whole_titled_names_are_replaced(spark):
+    names = {"Mrs. Anna Maria Smith": "Mrs. W W W", "Mr McDonald": "Mr W", "Mr O'Neill": "Mr W", "Mr. J. R. Tolk": "Mr. I. I. W",
+             "Ms Ann-Marie Smith-Jones": "Ms W-W W-W", "Señora de la Cruz": "Señora de la W", "Herr Dr. Groß": "Herr Dr. W",
+             "Madame d’Arc": "Madame W", "Госпожа Анна Петрова": "Госпожа W W", "Herr Dr": "Herr W", "Mr X": "Mr W"}
+    # names made up for the test
+    texts = [f"so {name} came, {name}'s hat too" for name in names]
+    texts += ["Mr Smith Mrs Jones",
+              *(f"Mr {a}{b}{c}" for a in "BCDFGHJKLMNPRSTV" for b in "aeiouäöüáéíóú" for c in prose(1, 24))]
+    new = {r.doc_id: r.text for r in surrogates.replace_personal_data(documents(spark, texts)).collect()}
+    for i, (name, form) in enumerate(names.items()):
+        form = re.escape(form).replace("W", r"[^\W\d_]{4,}").replace("I", r"[^\W\d_]")
+        assert re.fullmatch(rf"so ({form}) came, \1's hat too", new[i]), (name, new[i])
+        assert not set(re.findall(r"\w{4,}", name.split(" ", 1)[1])) & set(re.findall(r"\w+", new[i]))
+    assert re.fullmatch(r"Mr \w+ Mrs \w+", new[len(names)]) and "Smith" not in new[len(names)]
+    many = range(len(names) + 1, len(texts))
+    assert len({new[i] for i in many}) == len({texts[i] for i in many}) > 4096
+
+
 @pytest.mark.parametrize("operator", [jaccard_join.keep_one_per_group, quality_rules.keep_good,
                                       language_id.keep_known_languages, surrogates.replace_personal_data])
 def test_empty_tables_stay_empty(spark, operator):
