@@ -43,7 +43,7 @@ KINDS = {
 #: All of them start a number or follow no letter or digit, which spares the search most places inside words.
 ANY_KIND = rf"(?:(?<![0-9A-Za-z])|(?<![0-9])(?=[0-9]))(?:{'|'.join(KINDS.values())})"
 #: Cheap to test, and true of every text that holds one of the above.
-MAY_HOLD = rf"[0-9@]|(?:{TITLES['f']}|{TITLES['m']})"
+MAY_HOLD = rf"[0-9@]|{TITLES['f']}|{TITLES['m']}|AKIA|gh[a-z]_|sk-|[a-f]{{32}}|[A-F]{{32}}"
 SYLLABLES = {"latin": ("ba de fi go lu ma ne ri so tu va be do fa ki lo", "na|ra|lia|sa", "n|r|lo|s"),
              "cyrillic": ("ба де фи го лу ма не ри со ту ва бе до фа ки ло", "на|ра|лия|са", "н|р|л|с")}
 UNKNOWN_SURROGATE = "[removed]"

@@ -177,6 +177,15 @@ def test_whole_titled_names_are_replaced(spark):
     assert len({new[i] for i in many}) == len({texts[i] for i in many}) > 4096
 
 
+def test_secrets_without_digits_are_replaced(spark):
+    # keys made up for the test
+    keys = ["AKIA" + "QWERTYUI" * 2, "ghp_" + "abcDEF" * 6, "sk-" + "abcdE" * 5, "abcdef" * 6, "ABCDEF" * 6]
+    new = {r.doc_id: r.text for r in surrogates.replace_personal_data(
+        documents(spark, [f"the key {key} is old" for key in keys])).collect()}
+    for i, key in enumerate(keys):
+        assert key not in new[i] and re.fullmatch(r"the key \S+ is old", new[i])
+
+
 @pytest.mark.parametrize("operator", [jaccard_join.keep_one_per_group, quality_rules.keep_good,
                                       language_id.keep_known_languages, surrogates.replace_personal_data])
 def test_empty_tables_stay_empty(spark, operator):
