@@ -9,16 +9,20 @@ whole corpus, so rare hosts borrow from their parents.
 
 from __future__ import annotations
 
+import html
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..operators.joins import broadcast_if_small
 from ..session import checkpoint_root
+from .url_rules import split_address
 from .words import row_bytes, row_chunks
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -33,6 +37,9 @@ DECLARED_RIGHT, SUFFIX_RIGHT = 0.9, 0.7
 FULL_EVIDENCE = 60.0
 #: Rows that the host shares of a parent count for.
 PARENT_WEIGHT = 20.0
+#: What readers of a page do not see; parts that are never closed run to its end.
+UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template)\b.*?(?:</\1\s*>|\Z)|</?[a-z!?][^>]*(?:>|\Z)",
+                    re.IGNORECASE | re.DOTALL)
 
 
 def _triples(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,12 +207,20 @@ def _host_shares(beliefs: DataFrame, size: int) -> DataFrame:
             .checkpoint())
 
 
-def document_languages_job(spark: SparkSession, root: str) -> DataFrame:
-    """Language of every document, and whether it is one of those wanted."""
-    docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
-    found = identify_languages(docs.select("doc_id", "text", "lang", "source"),
-                               F.col("text"), F.col("lang"), F.col("source"))
-    return found.select("doc_id", "language", "language_probability", (F.col("language") != UNKNOWN).alias("kept"))
+@F.arrow_udf(StringType())
+def visible_text(pages: pa.Array) -> pa.Array:
+    """The text of HTML pages without markup, scripts and styles, character references resolved."""
+    return pa.array([None if page is None else html.unescape(UNSEEN.sub(" ", page)) for page in pages.to_pylist()],
+                    pa.string())
+
+
+def page_languages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every web page, and whether it is one of those wanted."""
+    pages = spark.read.parquet(os.path.join(root, "pages.parquet")).select("page_id", "url", "html")
+    declared = F.regexp_extract("html", r"""(?i)<html\b[^>]*?\s(?:xml:)?lang\s*=\s*["']?\s*([a-z-]+)""", 1)
+    host = F.regexp_replace(split_address(F.col("url"))[0], r"^.*@|\.?(?::[0-9]*)?$", "")
+    found = identify_languages(pages, visible_text("html"), declared, host)
+    return found.select("page_id", "language", "language_probability", (F.col("language") != UNKNOWN).alias("kept"))
 
 
 def keep_known_languages(docs: DataFrame, text_column: str = "text", declared_column: str = "lang",

@@ -129,6 +129,24 @@ def test_language_evidence_is_combined(spark):
     assert got[None, "en"] == got["12 34", "en"] == got["", None] == "und"
 
 
+def test_pages_get_languages_from_markup_host_and_text(spark, tmp_path):
+    words = {"en": "the and thing with that", "de": "der die und nicht sch&ouml;n", "fr": "le la les &ecirc;tre avec"}
+    rows = [(f"https://me@www.site{i}.example.{lang}:80/a?b", f"<!DOCTYPE html><HTML class=x lang='{lang}-XX'><script>var the = "
+             f"'<p>and';</script><body><!-- the > and --><p>{' '.join([text] * 9)}</p></body></html>", lang)
+            for lang, text in words.items() for i in range(9)]
+    # without letters to see, or nothing at all
+    rows += [("http://a.example.com/", "<html lang=en><style>the and thing</style><p>12</p>", "und"), (None, None, "und")]
+    # only the host's country and the declared language tell
+    rows += [("http://x.example.de.:80", "<html lang=de><p>xq</p>", "de")]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id bigint, url string, html string, is string")
+    pages.drop("is").write.parquet(str(tmp_path / "pages.parquet"))
+    found = language_id.page_languages_job(spark, str(tmp_path)).collect()
+    assert {r.page_id: r.language for r in found} == {i: row[2] for i, row in enumerate(rows)}
+    assert all(r.kept == (r.language != "und") for r in found)
+    seen = pages.select(language_id.visible_text("html").alias("text")).where("text LIKE '%sch%'").first().text
+    assert seen.split() == "der die und nicht schön".split() * 9
+
+
 def test_license_places_and_loose_notices(spark):
     texts = [*ODD, "Under the MIT License. under the mit license", "Licensed under the very Apache License, Version 2.0",
              "the mit license under", "cc by nc"]
