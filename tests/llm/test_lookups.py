@@ -51,3 +51,12 @@ def test_shards_are_even_and_stable(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (2, "d")], "key bigint, text string")
     placed = shard_table.place_on_shards(rows, "key").collect()
     assert len(placed) == 4 and len({r.shard for r in placed if r.key == 1}) == 1
+
+
+def test_written_shards_hold_whole_rows(spark, tmp_path):
+    rows = spark.range(500).selectExpr("id AS doc_id", "concat('text ', id) AS text", "id % 7 AS other")
+    placed = shard_table.place_on_shards(rows, "doc_id", ("a", "b", "c"))
+    shard_table.write_shards(placed, str(tmp_path / "shards"))
+    stored = spark.read.parquet(str(tmp_path / "shards")).select(placed.columns)
+    assert sorted(stored.collect()) == sorted(placed.collect())
+    assert {p.name for p in (tmp_path / "shards").iterdir() if p.is_dir()} == {"shard=a", "shard=b", "shard=c"}
