@@ -79,19 +79,23 @@ def attach_index_name_job(spark: SparkSession, root: str) -> DataFrame:
                                                    "index_name")
 
 
+def latest_landed(rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Per key the row with the latest ``landed_at``, ties going to the greatest values."""
+    values = [c for c in rows.columns if c not in keys and c != "landed_at"]
+    order = ["landed_at", *[c for c in values if c not in partition_by]]
+    return latest_per_key(rows, keys, order, [*values, "landed_at"]).select(*rows.columns)
+
+
 def upsert_landed(spark: SparkSession, target: str, rows: DataFrame, keys: Sequence[str],
                   partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
     """Merge landed rows into the keyed table at ``target`` and return the table.
 
-    Per key the row with the latest ``landed_at`` stays, ties going to the
-    greatest values, so batches may arrive in any order and repeatedly.
+    Per key the row with the latest ``landed_at`` stays, so batches may arrive
+    in any order and repeatedly.
     """
-    values = [c for c in rows.columns if c not in keys and c != "landed_at"]
-    order = ["landed_at", *[c for c in values if c not in partition_by]]
-    batch = latest_per_key(rows, keys, order, [*values, "landed_at"]).select(*rows.columns)
+    batch = latest_landed(rows, keys, partition_by)
     merge_into_table(spark, target, batch, batch.schema, partition_by,
-                     lambda stored, new: latest_per_key(stored.unionByName(new), keys, order, [*values, "landed_at"]),
-                     sort_by)
+                     lambda stored, new: latest_landed(stored.unionByName(new), keys, partition_by), sort_by)
     return read_table(spark, target, batch.schema)
 
 
@@ -112,11 +116,15 @@ def load_index_bars_job(spark: SparkSession, root: str, target: str | None = Non
                            target or scratch_path(spark, "index-bars"))
 
 
+def industry_bar_rows(feed: DataFrame) -> DataFrame:
+    """Landed industry bars in the columns of the bar table; unknown adjust codes mean none."""
+    return (feed.withColumnRenamed("period", "freq").withColumn("adjust", adjust_label("adjust", unknown="none"))
+            .select(*INDUSTRY_KEY, *BAR_MEASURES, "landed_at"))
+
+
 def load_industry_bars(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
-    """Merge industry bars into the keyed table at ``target``; unknown adjust codes mean none."""
-    rows = (feed.withColumnRenamed("period", "freq")
-            .withColumn("adjust", adjust_label("adjust", unknown="none")))
-    table = upsert_landed(spark, target, rows.select(*INDUSTRY_KEY, *BAR_MEASURES, "landed_at"), INDUSTRY_KEY,
+    """Merge industry bars into the keyed table at ``target``."""
+    table = upsert_landed(spark, target, industry_bar_rows(feed), INDUSTRY_KEY,
                           ("freq", "adjust"), ("industry", "trade_date"))
     return table.select(*INDUSTRY_KEY, *BAR_MEASURES)
 
@@ -127,10 +135,14 @@ def load_industry_bars_job(spark: SparkSession, root: str, target: str | None =
                               target or scratch_path(spark, "industry-bars"))
 
 
+def industry_flow_rows(feed: DataFrame) -> DataFrame:
+    """Landed fund flows in the columns of the flow table, NaN as null."""
+    return feed.select(*FLOW_KEY, *[nan_to_null(c).alias(c) for c in FLOW_COLUMNS], "landed_at")
+
+
 def load_industry_flow(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
-    """Merge fund flows into the keyed table at ``target``, partitioned by month, NaN as null."""
-    rows = feed.select(*FLOW_KEY, *[nan_to_null(c).alias(c) for c in FLOW_COLUMNS], "landed_at",
-                       F.date_format("trade_date", "yyyyMM").alias("year_month"))
+    """Merge fund flows into the keyed table at ``target``, partitioned by month."""
+    rows = industry_flow_rows(feed).withColumn("year_month", F.date_format("trade_date", "yyyyMM"))
     table = upsert_landed(spark, target, rows, FLOW_KEY, ("year_month",), ("industry", "trade_date"))
     return table.select(*FLOW_KEY, *FLOW_COLUMNS)
 
@@ -173,8 +185,8 @@ def board_flow_leaders(flows: DataFrame, bars: DataFrame, as_of: str, days: int
 def board_flow_leaders_job(spark: SparkSession, root: str, as_of: str = "2024-12-31",
                            days: int = 30) -> DataFrame:
     """Industry boards of the last 30 days ranked by main net inflow, with bar returns."""
-    flows = keyed_industry_flow(read_feed(spark, root, "industry_flow_feed"))
-    bars = keyed_industry_bars(read_feed(spark, root, "industry_bar_feed"))
+    flows = latest_landed(industry_flow_rows(read_feed(spark, root, "industry_flow_feed")), FLOW_KEY)
+    bars = latest_landed(industry_bar_rows(read_feed(spark, root, "industry_bar_feed")), INDUSTRY_KEY)
     return board_flow_leaders(flows, bars, as_of, days)
 
 
