@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,9 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .prefix_bpe import prefix_encoder
+
 #: How texts split before byte pairs merge: contractions, letters, digits, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = {"<|endoftext|>": 50256}
+#: Runs of white space from this length on overflow the stack of the tokenizer library somewhere.
+LONG_GAP = 100_000
 SEPARATOR = 0
 WAITING = 256
 PIECE = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary()),
@@ -49,6 +54,22 @@ def byte_pair_encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
+def byte_pair_ids(text: str, folder: str, special: bool = False) -> np.ndarray:
+    """The ids of a whole text; with ``special``, a written end-of-text token counts as such.
+
+    The library fails on very long runs of white space, so texts with such a run
+    are encoded prefix by prefix, which gives the same ids.
+    """
+    if len(text) < LONG_GAP or not re.search(rf"\s{{{LONG_GAP}}}", text):
+        encoding = byte_pair_encoding(folder)
+        return encoding.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+    encoder, ids = prefix_encoder(folder, "byte_bpe_50k"), []
+    (name, number), = END_OF_TEXT.items()
+    for part in text.split(name) if special else [text]:
+        ids += [np.array([number], np.uint32), np.frombuffer(encoder.encode(part), np.uint32)]
+    return np.concatenate(ids[1:])
+
+
 @dataclass
 class Example:
     """A tokenized example: loss falls on the tokens from ``loss_from`` on; ``start`` is what has been cut off."""
@@ -152,8 +173,7 @@ def pack_examples(examples: DataFrame, key: Column, text: Column, prompt: Column
                            F.coalesce(F.lit("") if prompt is None else prompt, F.lit("")).alias("prompt"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = functools.partial(byte_pair_encoding(tokenizer_dir or os.environ["TOKENIZER_DIR"]).encode_to_numpy,
-                                   allowed_special="all")
+        encode = functools.partial(byte_pair_ids, folder=tokenizer_dir or os.environ["TOKENIZER_DIR"], special=True)
         packer, key_type, out = Packer(limits, TaskContext.get().partitionId() << 36), None, []
 
         def batch(pieces: list[tuple]) -> pa.RecordBatch:
