@@ -1,9 +1,9 @@
 """Align the tokens that two tokenizers make of the same text.
 
-Both token lists are turned into cumulative byte ends, each kept in a dictionary
-from end to index.  The ends that both share cut the lists into groups, the
-smallest pieces of text on whose borders the tokenizers agree; inside a group
-every two tokens with bytes in common are linked.
+Both token lists are turned into cumulative byte ends; those of one list are looked
+up in a dictionary from end to index of the other.  The ends that both share cut
+the lists into groups, the smallest pieces of text on whose borders the tokenizers
+agree; inside a group every two tokens with bytes in common are linked.
 
 Counted over a corpus, the links tell which tokens of one vocabulary stand for
 which of the other, for example to carry embeddings or teacher scores across.
@@ -15,6 +15,7 @@ import functools
 import os
 from array import array
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,11 @@ ALIGNMENT = ("struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups
 
 
 def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many tokens of each list precede every position where tokens of both end."""
-    a_index = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1)))
+    """How many tokens of each list precede every position where tokens of both end, in ascending order."""
     b_index = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1)))
-    ends = sorted(a_index.keys() & b_index.keys())
-    return (np.fromiter(map(a_index.__getitem__, ends), np.int64, len(ends)),
-            np.fromiter(map(b_index.__getitem__, ends), np.int64, len(ends)))
+    met = np.fromiter(map(b_index.get, a_ends.tolist(), repeat(0)), np.int64, len(a_ends))
+    a_cuts = np.flatnonzero(met)
+    return a_cuts + 1, met[a_cuts]
 
 
 def overlapping(a_sizes: Sequence[int], b_sizes: Sequence[int]) -> Iterator[tuple[int, int]]:
