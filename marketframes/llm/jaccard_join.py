@@ -32,7 +32,9 @@ from .words import hashed_words, shingles
 CELL_BITS = 20
 PARTS = 64
 PARITY_WORDS = 4
-SIGNATURE = ("struct<set_key:binary,size:int,commonness:double,parity:array<bigint>,"
+#: Words of the sharper parity that settles single pairs, for sets below and from ``LONG_SET`` shingles.
+FINE_WORDS, LONG_SET = (8, 64), 1000
+SIGNATURE = ("struct<set_key:binary,size:int,commonness:double,parity:array<bigint>,fine:array<bigint>,"
              "prefix:array<bigint>>")
 
 
@@ -72,6 +74,12 @@ def count_shingles(texts: DataFrame, width: int) -> np.ndarray:
     return np.concatenate([found.get(part, empty) for part in range(PARTS)])
 
 
+def _parity(grams: np.ndarray, words: int) -> np.ndarray:
+    """One bit for each of ``64 * words`` hash cells: whether an odd number of shingles lies in it."""
+    odd = np.bincount(grams & np.uint64(64 * words - 1), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(counts: Broadcast, width: int, percent: int):
     """A column function: text to its set's key, size, rarest shingles and parity bits."""
     @F.arrow_udf(SIGNATURE)
@@ -87,14 +95,15 @@ def _signatures(counts: Broadcast, width: int, percent: int):
                 often = cells[own >> np.uint64(64 - CELL_BITS)]
                 order = np.argsort((often << np.uint64(32)) | (own & np.uint64(0xFFFFFFFF)), kind="stable")
                 rarest = order[:prefix_length(len(own), percent)]
-                odd = np.bincount(own & np.uint64(64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
                 rows.append({"set_key": hashlib.blake2b(own.tobytes(), digest_size=16).digest(),
                              "size": len(own),
                              "commonness": float(np.log1p(often[rarest]).mean()),
-                             "parity": np.packbits(odd.astype(np.uint8)).view(np.int64),
+                             "parity": _parity(own, PARITY_WORDS),
+                             "fine": _parity(own, FINE_WORDS[len(own) >= LONG_SET]),
                              "prefix": own[rarest].view(np.int64)})
         return pa.array(rows, pa.struct([("set_key", pa.binary()), ("size", pa.int32()),
                                          ("commonness", pa.float64()), ("parity", pa.list_(pa.int64())),
+                                         ("fine", pa.list_(pa.int64())),
                                          ("prefix", pa.list_(pa.int64()))]))
     return signature
 
@@ -134,6 +143,16 @@ def _suffix_filter(percent: int) -> Column:
     return flipped <= _spare(percent)
 
 
+def _close_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The suffix filter once more for each pair, on parities that tell long sets apart too."""
+    ends = nodes.select("node", "size", "fine")
+    flipped = F.aggregate(F.zip_with("a.fine", "b.fine", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                          lambda total, bits: total + bits)
+    return (pairs.alias("p").join(ends.alias("a"), F.col("p.a") == F.col("a.node"))
+            .join(ends.alias("b"), F.col("p.b") == F.col("b.node"))
+            .where((F.size("a.fine") != F.size("b.fine")) | (flipped <= _spare(percent))).select("p.a", "p.b"))
+
+
 def _pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.least("a.node", "b.node").alias("a"),
                          F.greatest("a.node", "b.node").alias("b")).distinct()
@@ -175,7 +194,7 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .select("id", "row", "signature.*").checkpoint())
     nodes = (rows.where("set_key IS NOT NULL").groupBy("set_key")
              .agg(F.min(F.struct("id", "row")).alias("first"), F.min("id").alias("least_id"),
-                  *[F.any_value(c).alias(c) for c in ("size", "commonness", "parity", "prefix")])
+                  *[F.any_value(c).alias(c) for c in ("size", "commonness", "parity", "fine", "prefix")])
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
 
     tokens = nodes.select("node", "size", "commonness", F.posexplode("prefix").alias("place", "token"))
@@ -191,10 +210,7 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     near = (shared.alias("a").join(typical.alias("b"), "token").where("a.node <> b.node").where(_may_link(percent))
             .groupBy("a.node").agg(F.max(F.struct("b.commonness", "b.node")).alias("top"))
             .select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct())
-    parity = nodes.select("node", "size", "parity")
-    near = (near.alias("p").join(parity.alias("a"), F.col("p.a") == F.col("a.node"))
-            .join(parity.alias("b"), F.col("p.b") == F.col("b.node"))
-            .where(_suffix_filter(percent)).select("p.a", "p.b"))
+    near = _close_pairs(near, nodes, percent)
     links = _verified(near, nodes, texts, width, percent)
     labels = connected_components(links)
 
@@ -206,7 +222,7 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rest = (apart.alias("a").join(apart.alias("b"), "token").where("a.label < b.label")
             .where(_may_link(percent)).where(_suffix_filter(percent)))
     tried = near.select("a", "b")
-    rest = _pairs(rest).join(tried, ["a", "b"], "left_anti")
+    rest = _close_pairs(_pairs(rest).join(tried, ["a", "b"], "left_anti"), nodes, percent)
     links = links.union(_verified(rest, nodes, texts, width, percent))
     labels = connected_components(links)
 

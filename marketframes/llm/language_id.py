@@ -23,11 +23,13 @@ from pyspark.sql.types import StringType
 from ..operators.joins import broadcast_if_small
 from ..session import checkpoint_root
 from .url_rules import split_address
-from .words import row_bytes, row_chunks
+from .words import row_bytes
 
 LANGUAGES = ("de", "en", "es", "fr")
 UNKNOWN = "und"
 TRIPLE_BITS = 16
+#: Bytes of text that are worked on at once; each takes about 60 bytes of memory.
+SLICE_BYTES = 1 << 18
 #: Country suffixes whose sites are mostly in one language.
 SUFFIX_LANGUAGES = {"de": "de", "at": "de", "uk": "en", "us": "en", "au": "en", "ie": "en",
                     "es": "es", "mx": "es", "ar": "es", "cl": "es", "fr": "fr"}
@@ -42,8 +44,11 @@ UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template)\b.*?(?:</\1\s*>
                     re.IGNORECASE | re.DOTALL)
 
 
-def _triples(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash cells of all letter triples, and which rows they start in; digits and signs are gaps."""
+def _triples(data: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash cells of all letter triples within a row, and their rows; digits and signs are gaps.
+
+    ``row`` is the row that each byte of ``data`` belongs to.
+    """
     fold = np.arange(256, dtype=np.uint32)
     fold[ord("A"):ord("Z") + 1] += 32
     letter = np.zeros(256, dtype=bool)
@@ -53,15 +58,16 @@ def _triples(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     if len(code) < 3:
         return np.zeros(0, np.uint32), np.zeros(0, np.int64)
     cells = (code[:-2] * 0x9E3779B1 ^ code[1:-1] * 0x85EBCA6B ^ code[2:] * 0xC2B2AE35).astype(np.uint32)
-    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     use = (row[:-2] == row[2:]) & ((code[:-2] != 32) | (code[1:-1] != 32)) & (code[1:-1] != 32)
     return (cells * np.uint32(0x27D4EB2F) >> np.uint32(32 - TRIPLE_BITS))[use], row[:-2][use]
 
 
-def _chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The triples of a text column, a bounded number at a time, however long a text is."""
     data, bounds = row_bytes(texts)
-    for row, end in row_chunks(bounds):
-        yield row, end, *_triples(data[bounds[row]:bounds[end]], bounds[row:end + 1] - bounds[row])
+    for start in range(bounds[0], bounds[-1], SLICE_BYTES):
+        end = min(start + SLICE_BYTES + 2, bounds[-1])
+        yield _triples(data[start:end], np.searchsorted(bounds, np.arange(start, end), side="right") - 1)
 
 
 def learn_letters(docs: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.ndarray:
@@ -76,8 +82,8 @@ def learn_letters(docs: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.n
         for batch in batches:
             declared = np.array([languages.index(x) if x in languages else -1
                                  for x in batch.column("declared").to_pylist()], dtype=np.int64)
-            for first, _, cells, row in _chunks(batch.column("text")):
-                spoken = declared[first + row]
+            for cells, row in _slices(batch.column("text")):
+                spoken = declared[row]
                 for language in np.unique(spoken[spoken >= 0]):
                     total[language] += np.bincount(cells[spoken == language], minlength=total.shape[1])
         yield pa.RecordBatch.from_arrays(
@@ -112,14 +118,17 @@ def letter_evidence(model: np.ndarray, session: SparkSession):
 
     @F.arrow_udf("array<double>")
     def evidence(texts: pa.Array) -> pa.Array:
-        table, rows = shared.value, []
-        for first, end, cells, row in _chunks(texts):
-            counts = np.bincount(row, minlength=end - first)
-            mean = np.stack([np.bincount(row, weights=column, minlength=end - first)
-                             for column in table[cells].T], axis=1) / np.maximum(counts, 1)[:, None]
-            scores = mean * np.minimum(counts, FULL_EVIDENCE)[:, None]
-            rows += [own if n else own[:0] for own, n in zip(scores, counts)]
-        return pa.array(rows, pa.list_(pa.float64()))
+        table = shared.value
+        counts, sums = np.zeros(len(texts)), np.zeros((len(texts), table.shape[1]))
+        for cells, row in _slices(texts):
+            if len(row):
+                low, high = row[0], row[-1] + 1
+                counts[low:high] += np.bincount(row - low)
+                for language, column in enumerate(table.T):
+                    sums[low:high, language] += np.bincount(row - low, weights=column[cells])
+        scores = sums / np.maximum(counts, 1)[:, None] * np.minimum(counts, FULL_EVIDENCE)[:, None]
+        ends = np.concatenate(([0], np.cumsum(np.where(counts > 0, table.shape[1], 0))))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(scores[counts > 0].ravel()))
     return evidence
 
 
