@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import parse_trade_date
 from ..functions.codes import ADJUST_LABELS, FREQUENCIES, adjust_label, freq_label, nan_to_null
 from ..sources.feeds import BAR_MEASURES
+from .joins import broadcast_if_small
 
 BAR_KEY = ("symbol", "trade_date", "freq", "adjust")
 LANDING_ORDER = ("landed_at", "batch_id", "line_no")
@@ -75,6 +76,33 @@ def keyed_bars(feed: DataFrame, extra: Sequence[str] = (),
     return out.select(*BAR_KEY, *keep)
 
 
+def audit_history(landed: DataFrame) -> DataFrame:
+    """Gaps and restated closes in the landed daily history of each (symbol, adjust).
+
+    ``landed`` holds every landing of every daily bar with a real date, its
+    symbol, adjust, trade_date and close.  Trading days are all dates found in
+    it; numbering them turns a gap into a difference of numbers, so no calendar
+    is joined to every symbol.  A day counts as restated if its landings hold at
+    least two different closes, also where a later one went back to the first;
+    missing closes (null, NaN) say nothing.
+    """
+    close = nan_to_null("close")
+    days = (landed.groupBy("symbol", "adjust", "trade_date")
+            .agg((F.min(close) < F.max(close)).alias("restated")))
+    series = (days.groupBy("symbol", "adjust")
+              .agg(F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
+                   F.count("*").alias("bars"), F.count_if("restated").alias("restated_days"),
+                   F.max(F.when(F.col("restated"), F.col("trade_date"))).alias("last_restated")))
+    numbered = broadcast_if_small(landed.select("trade_date").distinct().select(
+        "trade_date", F.row_number().over(Window.orderBy("trade_date")).alias("number")))
+    for end in ("first", "last"):
+        series = series.join(numbered.select(F.col("trade_date").alias(f"{end}_date"),
+                                             F.col("number").alias(f"{end}_number")), f"{end}_date")
+    missing = F.col("last_number") - F.col("first_number") + 1 - F.col("bars")
+    return series.select("symbol", "adjust", "first_date", "last_date", "bars",
+                         missing.cast("long").alias("missing_days"), "restated_days", "last_restated")
+
+
 def raw_code_filter(freq: str | None = None, adjust: str | None = None,
                     unknown_adjust: str = "hfq") -> Column:
     """A predicate on the raw request codes equal to ``freq_label == freq`` and

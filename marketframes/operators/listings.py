@@ -8,7 +8,9 @@ scaling joins a one-row bounds table instead of collecting anything.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .bars import latest_per_key
@@ -161,3 +163,24 @@ def listing_summary(listings: DataFrame, inst: DataFrame, as_of: str, days: int
                        F.when(F.col("listings") > 0,
                               F.col("inst_rows") / F.col("listings") * F.lit(100.0))
                        .otherwise(F.lit(0.0)).alias("participation"))
+
+
+def branch_track_record(seats: DataFrame, bars: DataFrame, horizons: Sequence[int] = (1, 2, 5, 10)) -> DataFrame:
+    """How stocks did after each brokerage branch bought them on the list.
+
+    A purchase is a distinct (branch, symbol, trade_date) on the buy side.  Its
+    return after k is that of the close k bars later, in percent; it is unknown if
+    either bar or close is missing or the first close is 0.  ``bars`` holds one
+    row per symbol and trade_date.  Returns ``purchases``, then for each horizon
+    the mean return ``avg_ret_k`` and the share of gains ``up_pct_k`` among the
+    known ones, null where none is known.
+    """
+    series = Window.partitionBy("symbol").orderBy("trade_date")
+    later = [((F.try_divide(F.lead("close", k).over(series), F.col("close")) - 1) * 100).alias(f"ret_{k}")
+             for k in horizons]
+    purchases = seats.where("side = 'buy'").select("branch", "symbol", "trade_date").distinct()
+    known = purchases.join(bars.select("symbol", "trade_date", *later), ["symbol", "trade_date"], "left")
+    gains = [F.avg(F.when(F.col(f"ret_{k}").isNotNull(), F.when(F.col(f"ret_{k}") > 0, 100.0).otherwise(0.0)))
+             .alias(f"up_pct_{k}") for k in horizons]
+    return known.groupBy("branch").agg(F.count("*").alias("purchases"),
+                                       *[F.avg(f"ret_{k}").alias(f"avg_ret_{k}") for k in horizons], *gains)

@@ -17,7 +17,8 @@ from ..functions.calendar import (count_months, count_weeks, is_month_end, is_we
                                   parse_trade_date, week_end_friday)
 from ..functions.codes import adjust_label, freq_label, nan_to_null
 from ..functions.numeric import bar_metrics
-from ..operators.bars import keyed_bars, raw_code_filter, select_series, with_real_dates
+from ..operators.bars import (audit_history, keyed_bars, label_feed, raw_code_filter, select_series,
+                              with_real_dates)
 from ..operators.rollups import resample, rollup_monthly, rollup_range, rollup_weekly
 from ..sources.feeds import BAR_MEASURES, read_feed
 
@@ -442,3 +443,25 @@ SELECT s.symbol, s.pe AS period_end, a.open, a.close, a.high, a.low,
        a.turnover
 FROM spine s LEFT JOIN agg a ON a.symbol = s.symbol AND a.pe = s.pe
 """
+
+
+def bar_history_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps and restated closes in every stock's landed daily history, to choose symbols for a full reload."""
+    feed = read_feed(spark, root, "stock_bar_feed").where(raw_code_filter("daily"))
+    return audit_history(label_feed(with_real_dates(feed)).select("symbol", "adjust", "trade_date", "close"))
+
+
+# First and last day, gaps and restated closes of each landed daily series.
+BAR_HISTORY_AUDIT_SQL = f"""
+WITH {KEYED_BARS_CTE},
+landed AS (SELECT symbol, adjust, trade_date, close FROM labelled WHERE freq = 'daily' AND trade_date IS NOT NULL),
+days AS (SELECT symbol, adjust, trade_date, count(DISTINCT close) > 1 AS restated FROM landed GROUP BY ALL),
+series AS (SELECT symbol, adjust, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS bars,
+                  count(*) FILTER (WHERE restated) AS restated_days,
+                  max(trade_date) FILTER (WHERE restated) AS last_restated
+           FROM days GROUP BY ALL),
+calendar AS (SELECT DISTINCT trade_date FROM landed)
+SELECT s.symbol, s.adjust, first_date, last_date, bars, count(*) - bars AS missing_days, restated_days, last_restated
+FROM series s JOIN calendar c ON c.trade_date BETWEEN first_date AND last_date
+GROUP BY s.symbol, s.adjust, first_date, last_date, bars, restated_days, last_restated
+"""

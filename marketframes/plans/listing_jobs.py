@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import classify_market, classify_size, month_key
-from ..operators.listings import (active_branches, hot_stocks, institution_behavior,
+from ..operators.listings import (active_branches, branch_track_record, hot_stocks, institution_behavior,
                                   listing_summary, lookback_filter, post_listing_performance,
                                   stock_selection)
 from ..operators.master import attach_industry
 from ..sources.feeds import read_feed
+from .bar_jobs import KEYED_BARS_CTE, daily_bars
 
 AS_OF = "2024-12-31"
 
@@ -229,6 +230,12 @@ def scan_seat_detail_job(spark: SparkSession, root: str, symbol: str | None = No
     return scan_seat_detail(seats, symbol, trade_date, side)
 
 
+def branch_track_record_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean returns and share of gains after each branch's purchases, on backward-adjusted daily closes."""
+    bars = daily_bars(spark, root, adjust="hfq", measures=("close",))
+    return branch_track_record(read_feed(spark, root, "seat_feed"), bars)
+
+
 REPORTS = {
     "hot_stocks": hot_stocks_job,
     "institution_behavior": institution_behavior_job,
@@ -265,3 +272,16 @@ HOT_STOCKS_BY_SEGMENT_SQL = f"""
 SELECT h.symbol, h.name, h.listings, h.avg_ret_5, m.market, m.size_class, m.industry
 FROM ({HOT_STOCKS_SQL}) h LEFT JOIN ({_master_sql()}) m USING (symbol)
 """
+
+# Returns 1, 2, 5 and 10 bars after each branch's purchases.
+BRANCH_TRACK_RECORD_SQL = f"""
+WITH {KEYED_BARS_CTE},
+later AS (SELECT symbol, trade_date, {", ".join(
+    f"(lead(close, {k}) OVER w / nullif(close, 0) - 1) * 100 AS ret_{k}" for k in (1, 2, 5, 10))}
+          FROM bars WHERE freq = 'daily' AND adjust = 'hfq' WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),
+bought AS (SELECT DISTINCT branch, symbol, trade_date FROM seat_feed WHERE side = 'buy')
+SELECT branch, count(*) AS purchases, {", ".join(f"avg(ret_{k}) AS avg_ret_{k}" for k in (1, 2, 5, 10))},
+       {", ".join(f"avg(CASE WHEN ret_{k} > 0 THEN 100.0 WHEN ret_{k} <= 0 THEN 0.0 END) AS up_pct_{k}"
+                  for k in (1, 2, 5, 10))}
+FROM bought LEFT JOIN later USING (symbol, trade_date) GROUP BY branch
+"""

@@ -136,7 +136,7 @@ def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None,
     to a whole period so no stored bar is replaced by a partial one.
     A rebuilt bar replaces the stored bar of its symbol, adjust type and period,
     whatever day that is dated; stored bars without daily rows stay.  A feed bar
-    in turn replaces the rebuilt bar of its period.  Rebuilt bars carry the
+    in turn replaces the rebuilt bar of its period, whenever the two landed.  Rebuilt bars carry the
     latest landing of their daily rows as their stamps.  ``force`` takes the
     feed's weekly and monthly bars whatever the day.  Every landed row is
     merged by landing order, so restated history is always picked up.
@@ -145,10 +145,13 @@ def refresh_bars(spark: SparkSession, feed: DataFrame, master: DataFrame | None,
     rows = with_bar_partitions(landed_bars(feed), master)
     columns = [c for c in STOCK_BAR_TABLE.names if c not in (*LANDING_ORDER, *AUDIT)]
 
+    def merge_landed(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        given_way = stored.where("batch_id IS NULL").join(batch.select(*BAR_KEY), list(BAR_KEY), "left_anti")
+        return merge_latest(stored.where("batch_id IS NOT NULL").unionByName(given_way), batch, BAR_KEY,
+                            LANDING_ORDER, columns)
+
     def merge(batch: DataFrame) -> None:
-        merge_into_table(spark, target, batch, STOCK_BAR_TABLE, BAR_PARTITIONS,
-                         lambda cur, b: merge_latest(cur, b, BAR_KEY, LANDING_ORDER, columns),
-                         BAR_SORT)
+        merge_into_table(spark, target, batch, STOCK_BAR_TABLE, BAR_PARTITIONS, merge_landed, BAR_SORT)
 
     merge(rows.where(F.col("freq") == "daily"))
     for freq, label in (("weekly", week_end_friday), ("monthly", month_end)):
@@ -551,19 +554,28 @@ def staged_bulk_load(spark: SparkSession, staged: DataFrame, target: str) -> Dat
 # ---------------------------------------------------------------------------
 # Holder-cost (chip) distribution.
 
-def load_chip_distribution(spark: SparkSession, chips: DataFrame, target: str) -> DataFrame:
+CHIP_KEY = ("symbol", "trade_date")
+
+
+def load_chip_distribution(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
     """Replace the chip distribution table at ``target`` with the landed rows of every symbol.
 
-    Symbols that are no longer listed keep their rows.  The table is replaced
-    whole, partitioned by month of trade date, with NaN stored as null.
+    Downloads overlap: each (symbol, trade_date) keeps its latest landing, also
+    one whose measures are missing.  Symbols that are no longer listed keep their
+    rows.  The table is replaced whole, partitioned by month of trade date, with
+    NaN stored as null.
     """
-    rows = chips.withColumn("year_month", month_key("trade_date"))
-    clean = rows.select(*[nan_to_null(f.name).alias(f.name)
-                          if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
-                          for f in rows.schema.fields])
-    write_table(clean, target, ("year_month",), mode="overwrite", static=True,
-                sort_by=("symbol", "trade_date"))
-    return read_table(spark, target, clean.schema).drop("year_month")
+    clean = feed.select(*[nan_to_null(f.name).alias(f.name) if isinstance(f.dataType, T.DoubleType)
+                          else F.col(f.name) for f in feed.schema.fields])
+    rows = latest_per_key(clean, CHIP_KEY, ("landed_at",)).withColumn("year_month", month_key("trade_date"))
+    write_table(rows, target, ("year_month",), mode="overwrite", static=True, sort_by=CHIP_KEY)
+    return read_table(spark, target, rows.schema).drop("year_month")
+
+
+def load_chip_distribution_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The holder-cost distribution of every symbol and day, from its latest download."""
+    return load_chip_distribution(spark, read_feed(spark, root, "chip_distribution_feed"),
+                                  target or scratch_path(spark, "chip-distribution"))
 
 
 # ---------------------------------------------------------------------------
@@ -704,6 +716,17 @@ WHERE open IS NOT NULL AND close IS NOT NULL AND high IS NOT NULL AND low IS NOT
 REFRESH_BARS_SQL = _refresh_bars_sql()
 
 
+# Latest download of each symbol and day, NaN as null.
+CHIP_DISTRIBUTION_SQL = f"""
+SELECT symbol, trade_date, {", ".join(
+    f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}"
+    for f in FEED_SCHEMAS["chip_distribution_feed"] if f.dataType == T.DoubleType())}, landed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY landed_at DESC) AS rn
+      FROM chip_distribution_feed)
+WHERE rn = 1
+"""
+
+
 def _count_sql(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS \"table\", count(*) AS \"rows\" FROM ({sql})"
 

@@ -67,6 +67,10 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "seat_feed": _schema(("symbol", S), ("trade_date", DT), ("side", S), ("seat_rank", L),
                          ("branch", S), ("buy_amount", D), ("buy_pct", D),
                          ("sell_amount", D), ("sell_pct", D), ("net_amount", D)),
+    "chip_distribution_feed": _schema(("symbol", S), ("trade_date", DT), ("profit_ratio", D), ("avg_cost", D),
+                                      ("cost_90_low", D), ("cost_90_high", D), ("concentration_90", D),
+                                      ("cost_70_low", D), ("cost_70_high", D), ("concentration_70", D),
+                                      ("landed_at", TS)),
 }
 
 

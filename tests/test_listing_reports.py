@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from marketframes.operators.listings import hot_stocks, institution_behavior, stock_selection
+from marketframes.operators.listings import branch_track_record, hot_stocks, institution_behavior, stock_selection
 from marketframes.plans.listing_jobs import listing_report
 
 AS_OF = "2024-12-31"
@@ -52,3 +52,19 @@ def test_reports_by_name(spark, sf_small):
     assert "participation" in listing_report(spark, sf_small, "summary", days=60).columns
     with pytest.raises(ValueError, match="hot_stocks"):
         listing_report(spark, sf_small, "hottest")
+
+
+def test_branch_returns_count_bars_after_the_purchase(spark):
+    days = [dt.date(2024, 3, d) for d in (1, 4, 5, 8)]
+    bars = spark.createDataFrame(
+        [("000001", day, close) for day, close in zip(days, (10.0, 11.0, None, 9.0))]
+        + [("000002", day, close) for day, close in zip(days, (0.0, 5.0, 4.0, 4.0))],
+        "symbol string, trade_date date, close double")
+    seats = spark.createDataFrame(
+        [("East", "000001", days[0], "buy"), ("East", "000001", days[0], "buy"),  # two seats, one purchase
+         ("East", "000001", days[1], "sell"), ("East", "000002", days[1], "buy"),
+         ("West", "000002", days[0], "buy"), ("West", "999999", days[0], "buy")],  # first close 0; no bars
+        "branch string, symbol string, trade_date date, side string")
+    got = {r.branch: tuple(r)[1:] for r in branch_track_record(seats, bars, (1, 2, 3)).collect()}
+    assert got["East"] == pytest.approx((2, (10.0 - 20.0) / 2, -20.0, -10.0, 50.0, 0.0, 0.0))
+    assert got["West"] == (2, None, None, None, None, None, None)

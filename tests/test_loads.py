@@ -107,6 +107,7 @@ TWINS = [
     (load_jobs.load_branch_ranking_job, load_jobs.BRANCH_RANKING_SQL),
     (load_jobs.load_branch_stats_job, load_jobs.BRANCH_STATS_SQL),
     (load_jobs.load_boards_job, load_jobs.BOARDS_SQL),
+    (load_jobs.load_chip_distribution_job, load_jobs.CHIP_DISTRIBUTION_SQL),
     (load_jobs.refresh_bars_job, load_jobs.REFRESH_BARS_SQL),
     (load_jobs.refresh_listings_job, load_jobs.REFRESH_LISTINGS_SQL),
 ]
@@ -154,15 +155,32 @@ def test_incremental_loads_equal_one_full_load(spark, sf_small, tmp_path):
     assert rows(stepped) == rows(full)
 
 
-def test_chip_load_keeps_all_symbols_and_replaces_the_table(spark, tmp_path):
-    target = str(tmp_path / "chips")
-    spark.createDataFrame([("old", dt.date(2020, 1, 2), 0.5)],
-                          "symbol string, trade_date date, profit_ratio double").write.parquet(target)
-    chips = spark.createDataFrame(
-        [("000001", dt.date(2024, 1, 2), 0.25), ("000001", dt.date(2024, 2, 1), float("nan")),
-         ("999999", dt.date(2024, 1, 2), 0.75)],
-        "symbol string, trade_date date, profit_ratio double")
-    out = load_jobs.load_chip_distribution(spark, chips, target)
-    got = sorted((r.symbol, str(r.trade_date), r.profit_ratio) for r in out.collect())
-    assert got == [("000001", "2024-01-02", 0.25), ("000001", "2024-02-01", None),
-                   ("999999", "2024-01-02", 0.75)]
+def test_feed_bar_wins_over_a_bar_rebuilt_later(spark, tmp_path):
+    feed = _feed(spark, [
+        ("600000", "2024-06-03", "daily", "hfq", 30.0, 2, 1, TS(2024, 6, 8, 18)),
+        ("600000", "2024-06-07", "daily", "hfq", 31.0, 2, 2, TS(2024, 6, 8, 18)),
+        ("600000", "2024-06-07", "weekly", "hfq", 99.0, 1, 1, TS(2024, 6, 7, 18)),
+    ])
+    alone = load_jobs.refresh_bars(spark, feed, None, str(tmp_path / "alone"), "2024-06-07").where("freq = 'weekly'")
+    target = str(tmp_path / "after-monday")
+    monday = load_jobs.refresh_bars(spark, feed, None, target, "2024-06-03").where("freq = 'weekly'")
+    assert [r.close for r in monday.collect()] == [30.0]
+    tuesday = load_jobs.refresh_bars(spark, feed, None, target, "2024-06-11").where("freq = 'weekly'")
+    assert [(str(r.trade_date), r.close) for r in tuesday.collect()] == [("2024-06-07", 31.0)]
+    friday = load_jobs.refresh_bars(spark, feed, None, target, "2024-06-07").where("freq = 'weekly'")
+    assert _table(friday) == _table(alone) and [r.close for r in friday.collect()] == [99.0]
+
+
+def test_chip_load_keeps_the_latest_download_and_replaces_the_table(spark, tmp_path):
+    target, columns = str(tmp_path / "chips"), "symbol string, trade_date date, profit_ratio double, landed_at timestamp"
+    spark.createDataFrame([("old", dt.date(2020, 1, 2), 0.5, TS(2020, 1, 2))], columns).write.parquet(target)
+    first, second = TS(2024, 2, 1, 18), TS(2024, 4, 1, 18)
+    feed = spark.createDataFrame(
+        [("000001", dt.date(2024, 1, 2), 0.25, second), ("000001", dt.date(2024, 1, 2), 0.75, first),
+         ("000001", dt.date(2024, 1, 3), 0.5, first), ("000001", dt.date(2024, 1, 3), 0.5, first),
+         ("000001", dt.date(2024, 2, 1), 0.5, first), ("000001", dt.date(2024, 2, 1), float("nan"), second),
+         ("999999", dt.date(2024, 1, 2), 0.125, first)], columns)  # the last one is delisted
+    out = load_jobs.load_chip_distribution(spark, feed, target)
+    assert sorted((r.symbol, str(r.trade_date), r.profit_ratio, r.landed_at) for r in out.collect()) == [
+        ("000001", "2024-01-02", 0.25, second), ("000001", "2024-01-03", 0.5, first),
+        ("000001", "2024-02-01", None, second), ("999999", "2024-01-02", 0.125, first)]

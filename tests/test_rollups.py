@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from marketframes.functions.calendar import week_end_friday
+from marketframes.operators.bars import audit_history
 from marketframes.operators.rollups import resample, rollup_weekly
 from marketframes.plans import bar_jobs
 from oracle import assert_same_rows, duckdb_frame
@@ -76,3 +77,15 @@ def test_results_ignore_partition_count(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_history_audit_finds_gaps_and_closes_changed_back(spark):
+    def day(number):
+        return dt.date(2024, 1, number)
+    nan = float("nan")
+    rows = [("a", 2, 10.0), ("a", 3, 11.0), ("a", 3, 12.0), ("a", 3, 11.0), ("a", 5, 9.0), ("a", 5, None), ("a", 5, nan),
+            ("b", 3, 1.0), ("b", 4, 1.0), ("b", 4, 1.0)]
+    landed = spark.createDataFrame([(s, "hfq", day(d), c) for s, d, c in rows],
+                                   "symbol string, adjust string, trade_date date, close double")
+    assert sorted(map(tuple, audit_history(landed).collect())) == [
+        ("a", "hfq", day(2), day(5), 3, 1, 1, day(3)), ("b", "hfq", day(3), day(4), 2, 0, 0, None)]

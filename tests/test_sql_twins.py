@@ -59,6 +59,8 @@ TWINS = [
     (merge_jobs.write_partitioned_job, merge_jobs.PARTITIONED_BARS_SQL),
     (merge_jobs.stamp_audit_job, merge_jobs.AUDIT_STAMPS_SQL),
     (merge_jobs.incremental_delta_job, merge_jobs.INCREMENTAL_DELTA_SQL),
+    (listing_jobs.branch_track_record_job, listing_jobs.BRANCH_TRACK_RECORD_SQL),
+    (bar_jobs.bar_history_audit_job, bar_jobs.BAR_HISTORY_AUDIT_SQL),
     (merge_jobs.load_report_job, merge_jobs.LOAD_REPORT_SQL),
 ]
 
