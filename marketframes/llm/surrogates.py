@@ -11,6 +11,7 @@ values, and changed until every value has its own.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ _NAME_PART = (rf"(?:(?:\p{{Lu}}|{RANKS})\.(?=[ -]?(?:\p{{Lu}}|[dl]['’]\p{{Lu}}
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 #: What is looked for, in this order; the first kind that fits a place takes it.
 KINDS = {
-    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,126}\.[A-Za-z]{2,}",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|"
               r"sk-[0-9A-Za-z]{20,})(?![0-9A-Za-z])",
     "address": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
@@ -38,7 +39,7 @@ KINDS = {
              r"(?<![0-9A-Za-z+-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])",
     "identity": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
-    "name": rf"(?<!{_IN_WORD})(?:{TITLES['f']}|{TITLES['m']})\.? {_NAME_PART}(?:[ -]?+{_NAME_PART})*+",
+    "name": rf"(?<!{_IN_WORD})(?:{TITLES['f']}|{TITLES['m']})\.? {_NAME_PART}(?:[ -]?+{_NAME_PART}){{0,20}}+",
 }
 #: All of them start a number or follow no letter or digit, which spares the search most places inside words.
 ANY_KIND = rf"(?:(?<![0-9A-Za-z])|(?<![0-9])(?=[0-9]))(?:{'|'.join(KINDS.values())})"
@@ -47,6 +48,8 @@ MAY_HOLD = rf"[0-9@]|{TITLES['f']}|{TITLES['m']}|AKIA|gh[a-z]_|sk-|[a-f]{{32}}|[
 SYLLABLES = {"latin": ("ba de fi go lu ma ne ri so tu va be do fa ki lo", "na|ra|lia|sa", "n|r|lo|s"),
              "cyrillic": ("ба де фи го лу ма не ри со ту ва бе до фа ки ло", "на|ра|лия|са", "н|р|л|с")}
 UNKNOWN_SURROGATE = "[removed]"
+#: Draws after which a surrogate gets a digit more each time, as values of its length may all be taken.
+SAME_LENGTH_DRAWS = 8
 
 
 def _number(digest: Column, place: Column | int, below: int) -> Column:
@@ -64,15 +67,21 @@ def _disguised(value: Column, digest: Column, letters: str) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
-def _card(value: Column, digest: Column) -> Column:
-    """Other digits, the last one such that the check sum is right exactly if it was."""
-    def valid(number: Column) -> Column:
-        return F.call_function("luhn_check", F.regexp_replace(number, "[^0-9]", ""))
+def _passes_check(number: Column) -> Column:
+    return F.call_function("luhn_check", F.regexp_replace(number, "[^0-9]", ""))
+
+
+def _plain_number(value: Column) -> Column:
+    """Whether a value only looks like a card number: its check sum is wrong."""
+    return value.rlike(f"^(?:{KINDS['card']})$") & ~_passes_check(value)
+
 
+def _card(value: Column, digest: Column) -> Column:
+    """Other digits, the last one such that the check sum is right."""
     body = F.expr("substring(value, 1, length(value) - 1)")
     body = _disguised(body, digest, "a")
     ends = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda x: x.cast("string")),
-                    lambda end: valid(F.concat(body, end)) == valid(value))
+                    lambda end: _passes_check(F.concat(body, end)))
     return F.concat(body, F.get(ends, F.pmod(_number(digest, 60, 250), F.size(ends))))
 
 
@@ -107,38 +116,50 @@ def _name(value: Column, digest: Column, attempt: Column) -> Column:
     return F.when(value.rlike(r"\p{IsCyrillic}"), made("cyrillic")).otherwise(made("latin"))
 
 
-def _surrogate(key: str) -> Column:
-    """The surrogate of ``value`` from its ``kind``, ``known`` form and ``attempt``."""
+def _with_surrogates(values: DataFrame, key: str) -> DataFrame:
+    """Add the ``surrogate`` of each ``value`` by its ``kind``, ``known`` form and ``attempt``."""
     def digest(what: Column) -> Column:
         return F.sha2(F.concat_ws("|", F.lit(key), "kind", what, "attempt"), 512)
 
-    own, value, kind = digest(F.col("known")), F.col("value"), F.col("kind")
+    # columns of their own, else they are computed again for every letter
+    digests = values.withColumns({"own": digest(F.col("known")),
+                                  "host": digest(F.lower(F.substring_index("value", "@", -1)))})
+    return digests.withColumn("surrogate", _surrogate()).drop("own", "host")
+
+
+def _surrogate() -> Column:
+    own, value, kind = F.col("own"), F.col("value"), F.col("kind")
     letters = "abcdefghijklmnopqrstuvwxyz"
     domain = F.substring_index(value, "@", -1)
-    mail = F.concat(_disguised(F.substring_index(value, "@", 1), own, letters), F.lit("@"),
-                    _disguised(F.regexp_replace(domain, r"\.[A-Za-z]+$", ""), digest(F.lower(domain)), letters),
+    longer = F.concat(F.substring_index(value, "@", 1), F.repeat(F.lit("x"), F.col("attempt")))
+    mail = F.concat(_disguised(longer, own, letters), F.lit("@"),
+                    _disguised(F.regexp_replace(domain, r"\.[A-Za-z]+$", ""), F.col("host"), letters),
                     F.when(domain.rlike("[a-z]"), ".example").otherwise(".EXAMPLE"))
     country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?![0-9])", 0)
     phone = F.concat(country, _disguised(F.expr(r"substring(value, length(regexp_extract(value, r'^\+[0-9]{1,3}(?![0-9])', 0)) + 1)"),
                                          own, letters))
     reserved = F.concat_ws(".", 240 + _number(own, 0, 15), *[_number(own, i, 256) for i in (1, 2, 3)])
-    return (F.when(kind == "email", mail).when(kind == "address", reserved).when(kind == "phone", phone)
-            .when(kind == "card", _card(value, own)).when(kind == "name", _name(value, own, F.col("attempt")))
+    same = (F.when(kind == "address", reserved).when(kind == "phone", phone).when(kind == "card", _card(value, own))
             .when(value.rlike("^[0-9A-Fa-f-]+$"), _disguised(value, own, "abcdef"))
             .otherwise(_disguised(value, own, letters)))
+    more = F.repeat(F.lit("0"), F.greatest(F.col("attempt") - SAME_LENGTH_DRAWS, F.lit(0)))
+    return (F.when(kind == "email", mail).when(kind == "name", _name(value, own, F.col("attempt")))
+            .otherwise(F.concat(same, _disguised(more, own, letters))))
 
 
 def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
     """Give every row of ``values`` (distinct ``value`` strings) a ``surrogate``.
 
     Spellings that differ in case only are one value.  Where two values got the
-    same surrogate, or one got a real value, the later in order draws again.
+    same surrogate, or one got a real value, the later in order draws again; new
+    draws get longer, so this ends however many values share a short form.
     """
     kind = F.lit(None).cast("string")
     for name, pattern in reversed(KINDS.items()):
         kind = F.when(F.col("value").rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     named = values.select("value", F.coalesce(kind, F.lit("secret")).alias("kind"), F.lower("value").alias("known"),
-                          F.lit(0).alias("attempt")).withColumn("surrogate", _surrogate(key)).checkpoint()
+                          F.lit(0).alias("attempt"))
+    named = _with_surrogates(named, key).checkpoint()
     while True:
         shown = named.select("kind", "known", F.lower("surrogate").alias("shown")).distinct()
         owners = shown.groupBy("shown").agg(F.min(F.struct("kind", "known")).alias("owner"), F.count("*").alias("n"))
@@ -149,30 +170,33 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
         if again.isEmpty():
             return named.select("value", "surrogate")
         drawn = named.join(again.withColumn("more", F.lit(1)), ["kind", "known"], "left")
-        named = (drawn.withColumn("attempt", F.col("attempt") + F.coalesce("more", F.lit(0)))
-                 .withColumn("surrogate", _surrogate(key)).drop("more").checkpoint())
+        drawn = drawn.withColumn("attempt", F.col("attempt") + F.coalesce("more", F.lit(0))).drop("more", "surrogate")
+        named = _with_surrogates(drawn, key).checkpoint()
 
 
-def replace_personal_data(docs: DataFrame, text_column: str = "text", key: str = "surrogates-1") -> DataFrame:
+def replace_personal_data(docs: DataFrame, text_column: str = "text", key: str | None = None) -> DataFrame:
     """``docs`` with every detected value in its texts replaced; other columns and all rows stay.
 
     Texts without such values, null and empty ones too, are returned as they are
-    and never shuffled.  Keep ``key`` secret in production: whoever has it can
-    test guesses.
+    and never shuffled.  Numbers that only look like card numbers stay.  With the
+    same ``key`` a value gets the same surrogate in every run, unless others took
+    it; keep it secret, as whoever has it can test guesses.  By default every run
+    draws a key of its own.
     """
+    key = key or secrets.token_hex(32)
     checkpoint_root(docs.sparkSession)
     text = docs[text_column]
     holds = F.coalesce(text.rlike(MAY_HOLD) & text.rlike(ANY_KIND), F.lit(False))
     found = F.regexp_extract_all(text, F.lit(ANY_KIND), F.lit(0))
     places = (docs.where(text.rlike(MAY_HOLD))
               .select(F.xxhash64(text).alias("row"), F.explode_outer(F.array_distinct(found)).alias("value"))
-              .where("value IS NOT NULL").distinct().checkpoint())
+              .where(F.col("value").isNotNull() & ~_plain_number(F.col("value"))).distinct().checkpoint())
     surrogates = distinct_surrogates(places.select("value").distinct(), key)
     by_text = (places.join(surrogates, "value").groupBy("row")
                .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates")))
     between = F.split(text, ANY_KIND, -1)
     new = F.transform(found, lambda value: F.coalesce(
-        F.try_element_at(by_text["surrogates"], value), F.lit(UNKNOWN_SURROGATE)))
+        F.try_element_at(by_text["surrogates"], value), F.when(_plain_number(value), value), F.lit(UNKNOWN_SURROGATE)))
     whole = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = docs.where(holds).join(by_text, F.xxhash64(text) == by_text["row"], "left")
     changed = changed.select(*[whole.alias(c) if c == text_column else docs[c] for c in docs.columns])

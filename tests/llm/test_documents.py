@@ -208,3 +208,18 @@ def test_secrets_without_digits_are_replaced(spark):
                                       language_id.keep_known_languages, surrogates.replace_personal_data])
 def test_empty_tables_stay_empty(spark, operator):
     assert operator(documents(spark, ["x"]).limit(0)).isEmpty()
+
+
+def test_short_forms_never_run_out_of_surrogates(spark):
+    values = [f"{i}@2.{end}" for i in range(100) for end in ("com", "net")]
+    values += [f"+49 {i} {j}" for i in range(10, 40) for j in range(10, 100)]  # made-up numbers
+    shown = surrogates.distinct_surrogates(spark.createDataFrame([(v,) for v in values], "value string"), "key").collect()
+    assert len({r.surrogate for r in shown} - set(values)) == len(values) == len(shown)
+
+
+def test_long_texts_and_numbers_that_are_no_cards(spark):
+    texts = ["x@" + "a." * 20_000, "Mr " + "Anna " * 20_000, "order 9807915762804490 stays", "card 4111 1111 1111 1111 goes"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    new = {r.doc_id: r.text for r in surrogates.replace_personal_data(rows).collect()}
+    assert new[0] == texts[0] and new[2] == texts[2]
+    assert new[1].startswith("Mr ") and not new[1].startswith("Mr Anna") and re.fullmatch("card [0-9 ]{19} goes", new[3]) and new[3] != texts[3]
