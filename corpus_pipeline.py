@@ -31,8 +31,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with surrogates for personal data, their character counts renewed."""
-    return replace_personal_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents with surrogates for personal data; character counts, if there are any, are renewed."""
+    private = replace_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return private
+    return private.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +53,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each result is written and read again."""
+    """Apply all stages to the documents table; each result is written and read again.
+
+    The results stay in a new folder ``corpus-...`` below the session's checkpoint
+    folder, one for each stage, so that a run can be looked into.
+    """
     folder = scratch_path(spark, "corpus")
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
     for name, stage in STAGES:
