@@ -29,7 +29,7 @@ LANGUAGES = ("de", "en", "es", "fr")
 UNKNOWN = "und"
 TRIPLE_BITS = 16
 #: Bytes of text that are worked on at once; each takes about 60 bytes of memory.
-SLICE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 16
 #: Country suffixes whose sites are mostly in one language.
 SUFFIX_LANGUAGES = {"de": "de", "at": "de", "uk": "en", "us": "en", "au": "en", "ie": "en",
                     "es": "es", "mx": "es", "ar": "es", "cl": "es", "fr": "fr"}

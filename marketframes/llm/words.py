@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
