@@ -47,6 +47,19 @@ def build_session(master: str | None = None, app_name: str = "marketframes",
     return builder.getOrCreate()
 
 
+#: Spark's own limit on what it sends to a Python worker at once, and one that suits long texts.
+BATCH_BYTES, SPARK_BATCH_BYTES, TEXT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "2m"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in small batches, unless the session names a limit of its own.
+
+    Executors hold several copies of a batch at once, so its size counts many times.
+    """
+    if spark.conf.get(BATCH_BYTES) == SPARK_BATCH_BYTES:
+        spark.conf.set(BATCH_BYTES, TEXT_BATCH_BYTES)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
