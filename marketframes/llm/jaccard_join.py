@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
-from ..session import checkpoint_root
+from ..session import checkpoint_root, limit_batches
 from .graph import connected_components
 from .words import hashed_words, shingles
 
@@ -187,6 +187,7 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    limit_batches(spark)
     texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("row"),
                         F.col(text_column).alias("text"))
     counts = spark.sparkContext.broadcast(count_shingles(texts.select("text"), width))

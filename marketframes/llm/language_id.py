@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..operators.joins import broadcast_if_small
-from ..session import checkpoint_root
+from ..session import checkpoint_root, limit_batches
 from .url_rules import split_address
 from .words import row_bytes
 
@@ -172,6 +172,7 @@ def identify_languages(docs: DataFrame, text: Column, declared: Column, host: Co
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    limit_batches(spark)
     declared = F.lower(F.regexp_extract(F.coalesce(declared, F.lit("")), "^[A-Za-z]+", 0))
     host = F.lower(F.coalesce(host, F.lit("")))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text.alias("text"),

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import limit_batches
 from .prefix_bpe import prefix_encoder
 
 #: How texts split before byte pairs merge: contractions, letters, digits, signs, white space.
@@ -169,6 +170,7 @@ def pack_examples(examples: DataFrame, key: Column, text: Column, prompt: Column
     power of two long, unless another limit than tokens closes them.  Rows may
     repeat; each is packed.  ``tokenizer_dir`` defaults to TOKENIZER_DIR.
     """
+    limit_batches(examples.sparkSession)
     rows = examples.select(key.alias("key"), F.coalesce(text, F.lit("")).alias("text"),
                            F.coalesce(F.lit("") if prompt is None else prompt, F.lit("")).alias("prompt"))
 

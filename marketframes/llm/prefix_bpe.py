@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import limit_batches
 from .word_bpe import Recent
 
 NO_TOKEN = -1
@@ -180,6 +181,7 @@ def recode_bytes(tokenizer_dir: str | None = None):
 
 def recoded_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's byte-level token ids and of the bytes they decode to."""
+    limit_batches(spark)
     docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
     coded = docs.select("doc_id", recode_bytes()("text").alias("coded")).select("doc_id", "coded.*")
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, limit_batches
 from .words import WHITE_SPACE, hashed_words, row_bytes, row_chunks, shingles
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals",
@@ -155,6 +155,7 @@ def judge(docs: DataFrame, counts_column: str = "counts") -> DataFrame:
     repeated runs, are never kept; the rules' accuracies are learnt from all
     others, which are the ones they decide on.  Ties at one half are kept.
     """
+    limit_batches(docs.sparkSession)
     votes = rule_votes(F.col(counts_column))
     model = learn_accuracies(docs.where(~base_failed(F.col(counts_column)))
                              .select(*[vote.alias(name) for name, vote in votes.items()]))
@@ -177,6 +178,7 @@ def keep_good(docs: DataFrame, text_column: str = "text") -> DataFrame:
 def document_quality_job(spark: SparkSession, root: str) -> DataFrame:
     """Counts, rule verdict and learnt verdict of every document."""
     checkpoint_root(spark)
+    limit_batches(spark)
     docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
     judged = judge(docs.select("doc_id", text_counts("text").alias("counts")).checkpoint())
     return judged.select("doc_id", *[f"counts.{name}" for name in COUNTS[:5]],

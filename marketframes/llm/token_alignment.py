@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ..session import scratch_path
+from ..session import limit_batches, scratch_path
 from .packing import byte_pair_encoding, byte_pair_ids
 from .word_bpe import Recent
 
@@ -181,6 +181,7 @@ def align_documents(docs: DataFrame, text: Column, kept: Sequence[str], tokenize
     alignment is written to the checkpoint folder, so texts are tokenized once.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "alignment")
+    limit_batches(spark)
     own = F.struct(*[docs[c] for c in kept]).alias("own")
     rows = docs.select(own, align_tokens(tokenizer_dir)(text).alias("found"))
     (rows.select(F.monotonically_increasing_id().alias("row"), "own", "found.n_a", "found.n_b", "found.n_groups",

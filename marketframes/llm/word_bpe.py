@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import limit_batches
+
 NO_MERGE = 1 << 30
 LONG_WORD = 200
 KNOWN_WORDS = 250_000
@@ -190,6 +192,7 @@ def recode_words(tokenizer_dir: str | None = None):
 
 def encoded_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
+    limit_batches(spark)
     docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
     decoded = docs.select("doc_id", recode_words()("text").alias("coded")).select("doc_id", "coded.*")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
