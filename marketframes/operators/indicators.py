@@ -34,10 +34,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .running_indicators import DirectionalIndex, true_range
+
 OHLCV = ("open", "high", "low", "close", "volume")
-# Tolerance under which a denominator counts as zero (the usual one for
-# these indicators).
-ZERO_EPS = 1e-8
 
 # Default indicator list and parameters, in output order.
 DEFAULT_SPECS = (
@@ -289,24 +288,13 @@ def rsi_values(x: list[float], n: int) -> list[float]:
     return out
 
 
-def _true_range(h: float, lo: float, prev_close: float) -> float:
-    tr = h - lo
-    a = abs(h - prev_close)
-    if a > tr:
-        tr = a
-    b = abs(lo - prev_close)
-    if b > tr:
-        tr = b
-    return tr
-
-
 def atr_values(high: list[float], low: list[float], close: list[float], n: int) -> list[float]:
     """Wilder average true range, seeded at row n by the mean of n ranges."""
     size = len(close)
     out = _nan_array(size)
     if n >= size:
         return out
-    tr = [_true_range(high[i], low[i], close[i - 1]) for i in range(1, size)]
+    tr = [true_range(high[i], low[i], close[i - 1]) for i in range(1, size)]
     a = sum(tr[:n]) / n
     out[n] = a
     for i in range(n + 1, size):
@@ -317,55 +305,10 @@ def atr_values(high: list[float], low: list[float], close: list[float], n: int)
 
 def adx_values(high: list[float], low: list[float], close: list[float], n: int) -> list[float]:
     """Average directional index, first at row 2n - 1."""
-    size = len(close)
-    out = _nan_array(size)
-    if 2 * n - 1 >= size:
-        return out
-
-    def is_zero(v: float) -> bool:
-        return -ZERO_EPS < v < ZERO_EPS
-
-    plus_dm = minus_dm = tr = 0.0
-
-    def moves(i: int) -> tuple[float, float]:
-        up, down = high[i] - high[i - 1], low[i - 1] - low[i]
-        if down > 0 and up < down:
-            return 0.0, down
-        if up > 0 and up > down:
-            return up, 0.0
-        return 0.0, 0.0
-
-    for i in range(1, n):
-        p, m = moves(i)
-        plus_dm += p
-        minus_dm += m
-        tr += _true_range(high[i], low[i], close[i - 1])
-    sum_dx = 0.0
-    i = n
-    for i in range(n, 2 * n):
-        p, m = moves(i)
-        plus_dm = plus_dm - plus_dm / n + p
-        minus_dm = minus_dm - minus_dm / n + m
-        tr = tr - tr / n + _true_range(high[i], low[i], close[i - 1])
-        if not is_zero(tr):
-            di_p, di_m = 100.0 * plus_dm / tr, 100.0 * minus_dm / tr
-            total = di_p + di_m
-            if not is_zero(total):
-                sum_dx += 100.0 * abs(di_m - di_p) / total
-    adx = sum_dx / n
-    out[2 * n - 1] = adx
-    for i in range(2 * n, size):
-        p, m = moves(i)
-        plus_dm = plus_dm - plus_dm / n + p
-        minus_dm = minus_dm - minus_dm / n + m
-        tr = tr - tr / n + _true_range(high[i], low[i], close[i - 1])
-        if not is_zero(tr):
-            di_p, di_m = 100.0 * plus_dm / tr, 100.0 * minus_dm / tr
-            total = di_p + di_m
-            if not is_zero(total):
-                adx = (adx * (n - 1) + 100.0 * abs(di_m - di_p) / total) / n
-        out[i] = adx
-    return out
+    index = DirectionalIndex(n)
+    return [math.nan] * min(len(close), 1) + [
+        index.add(high[i] - high[i - 1], low[i - 1] - low[i], true_range(high[i], low[i], close[i - 1]))
+        for i in range(1, len(close))]
 
 
 _USES = {"ema": ("close",), "macd": ("close",), "rsi": ("close",),
