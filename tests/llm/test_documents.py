@@ -217,6 +217,26 @@ def test_short_forms_never_run_out_of_surrogates(spark):
     assert len({r.surrogate for r in shown} - set(values)) == len(values) == len(shown)
 
 
+def test_all_spellings_of_one_identity_share_a_surrogate(spark):
+    # people and numbers made up for the test
+    texts = ["Mrs. Anna Smith came. Mrs Anna Smith and Mrs. Smith left; Smith's hat, Smithers and Anna2 stay. SMITH7",
+             "Mr. Smith met Mr. O'Neill, and O'Neill met Smith", "Smith without a title stays",
+             "+1 (974) 555-3436, 974-555-3436, +1.974.555.3436, +19745553436, +49 30 12 345, +4930 12345",
+             "4111 1111 1111 1111 or 4111111111111111 or 4111-1111-1111-1111", "Mr. A. Stone, Mr. B. Stone"]
+    new = [r.text for r in surrogates.replace_personal_data(documents(spark, texts)).orderBy("doc_id").collect()]
+    anna, smith = re.match(r"Mrs\. (\w+) (\w+) came", new[0]).groups()
+    assert new[0] == texts[0].replace("Mrs. Anna", f"Mrs. {anna}").replace("Mrs Anna", f"Mrs {anna}").replace(
+        "Smithers", "#").replace("Smith", smith).replace("#", "Smithers")
+    neill = re.search(r"Mr\. (\w+),", new[1]).group(1)
+    assert new[1] == f"Mr. {smith} met Mr. {neill}, and {neill} met {smith}" and new[2] == texts[2]
+    phones = [re.sub(r"\D", "", x) for x in new[3].split(", ")]
+    assert len({x[-10:] for x in phones[:4]}) == 1 and phones[4] == phones[5] and phones[0][-10:] != "9745553436"
+    assert re.sub(r"\d", "0", new[3]) == re.sub(r"\d", "0", texts[3])
+    assert len({re.sub(r"\D", "", x) for x in new[4].split(" or ")}) == 1 and new[4] != texts[4]
+    one, other = re.findall(r"Mr\. (\w)\. \w+", new[5])
+    assert one != other
+
+
 def test_long_texts_and_numbers_that_are_no_cards(spark):
     texts = ["x@" + "a." * 20_000, "Mr " + "Anna " * 20_000, "order 9807915762804490 stays", "card 4111 1111 1111 1111 goes"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
