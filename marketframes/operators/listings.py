@@ -184,3 +184,25 @@ def branch_track_record(seats: DataFrame, bars: DataFrame, horizons: Sequence[in
              .alias(f"up_pct_{k}") for k in horizons]
     return known.groupBy("branch").agg(F.count("*").alias("purchases"),
                                        *[F.avg(f"ret_{k}").alias(f"avg_ret_{k}") for k in horizons], *gains)
+
+
+def branch_partners(seats: DataFrame, min_shared: int = 2) -> DataFrame:
+    """Pairs of brokerage branches that bought the same listed stock on the same day at least ``min_shared`` times.
+
+    A purchase is a distinct (branch, symbol, trade_date) on the buy side.  A listed
+    stock-day names only its few largest seats, so pairing the branches of each stays
+    small however many stock-days there are.  Returns each pair once, the smaller name
+    first, with the stock-days (``shared``) and stocks they met on, the last such day,
+    and ``overlap``: the shared part of all stock-days either of them bought on.
+    """
+    bought = seats.where("side = 'buy'").select("branch", "symbol", "trade_date").distinct()
+    totals = bought.groupBy("branch").agg(F.count("*").alias("purchases"))
+    met = (bought.withColumnRenamed("branch", "branch_a").join(bought.withColumnRenamed("branch", "branch_b"),
+                                                               ["symbol", "trade_date"])
+           .where("branch_a < branch_b").groupBy("branch_a", "branch_b")
+           .agg(F.count("*").alias("shared"), F.countDistinct("symbol").alias("stocks"),
+                F.max("trade_date").alias("last_shared")).where(F.col("shared") >= min_shared))
+    for side in ("a", "b"):
+        met = met.join(totals.select(F.col("branch").alias(f"branch_{side}"), F.col("purchases").alias(side)), f"branch_{side}")
+    return met.select("branch_a", "branch_b", "shared", "stocks", "last_shared",
+                      (F.col("shared") / (F.col("a") + F.col("b") - F.col("shared"))).alias("overlap"))

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import (count_months, count_weeks, is_month_end, is_week_end,
-                                  parse_trade_date, week_end_friday)
+                                  month_end, parse_trade_date, week_end_friday)
 from ..functions.codes import adjust_label, freq_label, nan_to_null
 from ..functions.numeric import bar_metrics
 from ..operators.bars import (audit_history, keyed_bars, label_feed, raw_code_filter, select_series,
                               with_real_dates)
-from ..operators.rollups import resample, rollup_monthly, rollup_range, rollup_weekly
-from ..sources.feeds import BAR_MEASURES, read_feed
+from ..operators.rollups import reconcile_periods, resample, rollup_monthly, rollup_range, rollup_weekly
+from ..sources.feeds import BAR_MEASURES, PRICE_COLUMNS, read_feed
 
 
 def nan_as_null_sql(column: str) -> str:
@@ -465,3 +465,30 @@ SELECT s.symbol, s.adjust, first_date, last_date, bars, count(*) - bars AS missi
 FROM series s JOIN calendar c ON c.trade_date BETWEEN first_date AND last_date
 GROUP BY s.symbol, s.adjust, first_date, last_date, bars, restated_days, last_restated
 """
+
+
+def reconcile_period_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks and months in which a stock's landed bar disagrees with its daily bars."""
+    daily = daily_bars(spark, root, measures=ROLLUP_MEASURES)
+    weeks, months = (stock_bars(spark, root, freq=freq, measures=PRICE_COLUMNS) for freq in ("weekly", "monthly"))
+    return (reconcile_periods(weeks, rollup_weekly(daily), week_end_friday)
+            .unionByName(reconcile_periods(months, rollup_monthly(daily), month_end)))
+
+
+def _reconciled_sql(freq: str, label: str, built: str) -> str:
+    same = " AND ".join(f"f.{c} IS NOT DISTINCT FROM b.{c}" for c in PRICE_COLUMNS)
+    return f"""
+SELECT coalesce(f.symbol, b.symbol) AS symbol, coalesce(f.adjust, b.adjust) AS adjust, '{freq}' AS freq,
+       coalesce(f.period_end, b.trade_date) AS period_end,
+       CASE WHEN b.symbol IS NULL THEN 'feed_only' WHEN f.symbol IS NULL THEN 'built_only' ELSE 'differs' END AS problem,
+       f.close AS feed_close, b.close AS built_close
+FROM (WITH {KEYED_BARS_CTE} SELECT *, {label} AS period_end FROM bars WHERE freq = '{freq}'
+      QUALIFY row_number() OVER (PARTITION BY symbol, adjust, {label} ORDER BY trade_date DESC) = 1) f
+FULL JOIN ({built}) b ON f.symbol = b.symbol AND f.adjust = b.adjust AND f.period_end = b.trade_date
+WHERE b.symbol IS NULL OR f.symbol IS NULL OR NOT ({same})"""
+
+
+# Landed weekly and monthly bars that differ from those built from days, or stand alone.
+PERIOD_PROBLEMS_SQL = _reconciled_sql(
+    "weekly", "CAST(trade_date + CAST((12 - dayofweek(trade_date)) % 7 AS INTEGER) AS DATE)", WEEKLY_BARS_SQL
+) + " UNION ALL " + _reconciled_sql("monthly", "CAST(last_day(trade_date) AS DATE)", MONTHLY_BARS_SQL)

@@ -6,12 +6,14 @@ volume as a double.  Each job returns one row per series row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.indicators import calculate_indicators, single_indicator
+from ..operators.rollups import rollup_weekly
+from ..operators.series import combine_scaled
 from .bar_jobs import KEYED_BARS_CTE, ROLLUP_MEASURES, daily_bars
 
 SERIES_COLUMNS = ("symbol", "trade_date", "open", "high", "low", "close", "volume")
@@ -92,14 +94,25 @@ def weekly_indicator_panel_job(spark: SparkSession, root: str) -> DataFrame:
     Weeks come from the daily bars (Saturday to Friday, labelled Friday);
     periods count weeks.
     """
-    from ..operators.rollups import rollup_weekly
-
     weekly = rollup_weekly(daily_bars(spark, root, "hfq", ROLLUP_MEASURES))
     series = weekly.select(*SERIES_COLUMNS[:-1], F.col("volume").cast("double").alias("volume"))
     panel = calculate_indicators(series)
     return panel.select("symbol", "trade_date", *WEEKLY_PANEL_COLUMNS)
 
 
+def multi_timeframe_signal_job(spark: SparkSession, root: str, weights: Sequence[float] = (0.5, 0.5)) -> DataFrame:
+    """Daily RSI and weekly MACD line of each stock on the dates both have, and their scaled, weighted sum.
+
+    Weekly bars carry their Friday's date, so weeks without a bar that day drop out.
+    """
+    weekly = rollup_weekly(daily_bars(spark, root, "hfq", ROLLUP_MEASURES))
+    weekly = weekly.select(*SERIES_COLUMNS[:-1], F.col("volume").cast("double").alias("volume"))
+    macd = single_indicator(weekly, "macd", {}, ["macd", "macd_signal", "macd_histogram"])
+    both = rsi_job(spark, root).join(macd.select("symbol", "trade_date", "macd"), ["symbol", "trade_date"])
+    return (combine_scaled(both, ["rsi", "macd"], weights, out="signal")
+            .select("symbol", "trade_date", "rsi", "macd", "signal"))
+
+
 def index_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily index bars, one per (index_code, trade_date): the latest landing."""
     from ..operators.bars import latest_per_key
@@ -434,3 +447,16 @@ LEFT JOIN ({_on_weekly(ATR_SQL, _RECURSIVE_PREFIX)}) atr USING (symbol, trade_da
 LEFT JOIN ({OBV_SQL.replace(_DAILY_OBV_SOURCE, "WITH s AS " + _WEEKLY_SOURCE + ",", 1)}) obv
        USING (symbol, trade_date)
 """
+
+
+def _scaled_sql(c: str) -> str:
+    low, high = (f"{f}({c}) OVER (PARTITION BY symbol)" for f in ("min", "max"))
+    return f"CASE WHEN {low} = {high} THEN 0.5 ELSE ({c} - {low}) / ({high} - {low}) END"
+
+
+# Daily RSI and weekly MACD on shared dates, with half the sum of both scaled.
+TIMEFRAME_SIGNAL_SQL = f"""
+SELECT symbol, trade_date, rsi, macd, 0.5 * {_scaled_sql("rsi")} + 0.5 * {_scaled_sql("macd")} AS signal
+FROM ({RSI_SQL}) JOIN (SELECT symbol, trade_date, macd FROM ({_on_weekly(MACD_SQL, _RECURSIVE_PREFIX)}))
+USING (symbol, trade_date)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import classify_market, classify_size, month_key
-from ..operators.listings import (active_branches, branch_track_record, hot_stocks, institution_behavior,
+from ..operators.listings import (active_branches, branch_partners, branch_track_record, hot_stocks, institution_behavior,
                                   listing_summary, lookback_filter, post_listing_performance,
                                   stock_selection)
 from ..operators.master import attach_industry
@@ -236,6 +236,23 @@ def branch_track_record_job(spark: SparkSession, root: str) -> DataFrame:
     return branch_track_record(read_feed(spark, root, "seat_feed"), bars)
 
 
+def branch_partners_job(spark: SparkSession, root: str, min_shared: int = 2) -> DataFrame:
+    """Branches that keep buying the same listed stocks on the same days, a sign that they act together."""
+    return branch_partners(read_feed(spark, root, "seat_feed"), min_shared)
+
+
+# Branch pairs that met on at least two stock-days.
+BRANCH_PARTNERS_SQL = """
+WITH bought AS (SELECT DISTINCT branch, symbol, trade_date FROM seat_feed WHERE side = 'buy'),
+n AS (SELECT branch, count(*) AS n FROM bought GROUP BY branch)
+SELECT a.branch AS branch_a, b.branch AS branch_b, count(*) AS shared, count(DISTINCT a.symbol) AS stocks,
+       max(a.trade_date) AS last_shared, count(*) / (any_value(na.n) + any_value(nb.n) - count(*)) AS overlap
+FROM bought a JOIN bought b ON a.symbol = b.symbol AND a.trade_date = b.trade_date AND a.branch < b.branch
+JOIN n na ON na.branch = a.branch JOIN n nb ON nb.branch = b.branch
+GROUP BY a.branch, b.branch HAVING count(*) >= 2
+"""
+
+
 REPORTS = {
     "hot_stocks": hot_stocks_job,
     "institution_behavior": institution_behavior_job,

@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from marketframes.operators.listings import branch_track_record, hot_stocks, institution_behavior, stock_selection
+from marketframes.operators.listings import (branch_partners, branch_track_record, hot_stocks, institution_behavior,
+                                             stock_selection)
 from marketframes.plans.listing_jobs import listing_report
 
 AS_OF = "2024-12-31"
@@ -68,3 +69,15 @@ def test_branch_returns_count_bars_after_the_purchase(spark):
     got = {r.branch: tuple(r)[1:] for r in branch_track_record(seats, bars, (1, 2, 3)).collect()}
     assert got["East"] == pytest.approx((2, (10.0 - 20.0) / 2, -20.0, -10.0, 50.0, 0.0, 0.0))
     assert got["West"] == (2, None, None, None, None, None, None)
+
+
+def test_branches_that_buy_together(spark):
+    first, second = dt.date(2024, 3, 1), dt.date(2024, 3, 4)
+    seats = spark.createDataFrame(
+        [(b, s, d, "buy") for b, s, d in [("East", "000001", first), ("West", "000001", first), ("West", "000001", first),
+                                          ("East", "000002", second), ("West", "000002", second),
+                                          ("East", "000003", second), ("North", "000003", second)]]
+        + [("North", "000001", first, "sell"), ("North", "000002", second, "sell")],
+        "branch string, symbol string, trade_date date, side string")
+    assert [tuple(r) for r in branch_partners(seats).collect()] == [("East", "West", 2, 2, second, 2 / 3)]
+    assert branch_partners(seats, 1).count() == 2

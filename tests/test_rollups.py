@@ -6,7 +6,7 @@ import datetime as dt
 
 from marketframes.functions.calendar import week_end_friday
 from marketframes.operators.bars import audit_history
-from marketframes.operators.rollups import resample, rollup_weekly
+from marketframes.operators.rollups import reconcile_periods, resample, rollup_weekly
 from marketframes.plans import bar_jobs
 from oracle import assert_same_rows, duckdb_frame
 
@@ -89,3 +89,16 @@ def test_history_audit_finds_gaps_and_closes_changed_back(spark):
                                    "symbol string, adjust string, trade_date date, close double")
     assert sorted(map(tuple, audit_history(landed).collect())) == [
         ("a", "hfq", day(2), day(5), 3, 1, 1, day(3)), ("b", "hfq", day(3), day(4), 2, 0, 0, None)]
+
+
+def test_landed_weeks_are_held_against_built_ones(spark):
+    fridays = [dt.date(2024, 3, d) for d in (1, 8, 15, 22)]
+    columns = "symbol string, adjust string, freq string, trade_date date, open double, close double, high double, low double"
+    key = ("000001", "hfq", "weekly")
+    built = spark.createDataFrame([(*key, day, 1.0, 2.0, 3.0, 1.0) for day in fridays[:3]], columns)
+    landed = spark.createDataFrame(
+        [(*key, fridays[0] - dt.timedelta(days=1), 1.0, 2.0, 3.0, 1.0),   # labelled Thursday, same prices
+         (*key, dt.date(2024, 3, 5), 1.0, 2.0, 3.0, 1.0), (*key, dt.date(2024, 3, 7), 1.0, 2.0, None, 1.0),
+         (*key, fridays[3], 5.0, 6.0, 7.0, 5.0)], columns)
+    got = sorted(tuple(r)[3:] for r in reconcile_periods(landed, built, week_end_friday).collect())
+    assert got == [(fridays[1], "differs", 2.0, 2.0), (fridays[2], "built_only", None, 2.0), (fridays[3], "feed_only", 6.0, None)]

@@ -61,6 +61,9 @@ TWINS = [
     (merge_jobs.incremental_delta_job, merge_jobs.INCREMENTAL_DELTA_SQL),
     (listing_jobs.branch_track_record_job, listing_jobs.BRANCH_TRACK_RECORD_SQL),
     (bar_jobs.bar_history_audit_job, bar_jobs.BAR_HISTORY_AUDIT_SQL),
+    (listing_jobs.branch_partners_job, listing_jobs.BRANCH_PARTNERS_SQL),
+    (bar_jobs.reconcile_period_bars_job, bar_jobs.PERIOD_PROBLEMS_SQL),
+    (indicator_jobs.multi_timeframe_signal_job, indicator_jobs.TIMEFRAME_SIGNAL_SQL),
     (merge_jobs.load_report_job, merge_jobs.LOAD_REPORT_SQL),
 ]
 
