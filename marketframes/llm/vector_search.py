@@ -36,15 +36,18 @@ def whole_vectors(rows: DataFrame, id_column: str, vector_column: str, scale: in
     """``id``, ``v`` = floor(scale * x) of every component, and ``length``.
 
     Left out are vectors that are null, empty or hold a null or non-finite
-    component, and those so long (2**31) that a product may not fit 64 bits.
+    component.  A component that does not fit 64 bits is an error.
     """
-    parts = F.transform(F.col(vector_column).cast("array<double>"), lambda x: F.floor(x * scale))
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(x * scale) < 2.0**63, F.floor(x * scale)).otherwise(
+            F.raise_error(F.lit("a vector component does not fit 64 bits")).cast("long"))
+    parts = F.transform(F.col(vector_column).cast("array<double>"), whole)
     finite = F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x.cast("double"))
-                      & (F.abs(x.cast("double")) < 2.0**31))
+                      & (F.abs(x.cast("double")) < float("inf")))
     length = F.sqrt(F.aggregate(F.col("v"), F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
     return (rows.where(F.col(vector_column).isNotNull() & finite & (F.size(vector_column) > 0))
             .select(F.col(id_column).cast("long").alias("id"), parts.alias("v"))
-            .withColumn("length", length).where(F.col("length") < 2.0**31))
+            .withColumn("length", length))
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -58,6 +61,8 @@ def _products(left: np.ndarray, right: np.ndarray, longest: float) -> np.ndarray
         return (left.astype(np.float32) @ right.astype(np.float32).T).astype(np.int64)
     if longest < 2**53:
         return (left.astype(np.float64) @ right.astype(np.float64).T).astype(np.int64)
+    if np.abs(left.astype(np.float64) @ right.astype(np.float64).T).max(initial=0) >= 2.0**63:
+        raise OverflowError("an inner product does not fit 64 bits")
     return left.astype(np.int64) @ right.astype(np.int64).T
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketframes.llm import shard_table, url_rules, vector_search
@@ -60,3 +61,12 @@ def test_written_shards_hold_whole_rows(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "shards")).select(placed.columns)
     assert sorted(stored.collect()) == sorted(placed.collect())
     assert {p.name for p in (tmp_path / "shards").iterdir() if p.is_dir()} == {"shard=a", "shard=b", "shard=c"}
+
+
+def test_very_long_vectors_take_part(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0**33, 5.0]), (2, [3.0, 1.0]), (3, [float("inf"), 1.0]), (4, [-(2.0**33), 0.5])]
+    found = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0, 3)
+    assert [tuple(r)[1:] for r in found.orderBy("rank").collect()] == [
+        (1, 1, 2**49), (2, 2, 3 * 2**16), (3, 4, -(2**49))]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        vector_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 1, 3).collect()
