@@ -85,3 +85,14 @@ def test_symbol_lookups_are_broadcast(spark, sf_small):
     for job in (master_jobs.attach_market_job, merge_jobs.incremental_delta_job):
         plan = _plan(job(spark, sf_small))
         assert "BroadcastHashJoin" in plan, job.__name__
+
+
+def test_partition_filter_takes_thousands_of_partitions(spark):
+    from marketframes.sources.tables import partition_filter
+
+    kept = [(a, str(b), c) for a in ("x", "y", None) for b in range(1500) for c in ("p", None)
+            if (b + len(a or "")) % 3 or c]
+    df = spark.createDataFrame([(a, str(b), c) for a in ("x", "y", "z", None) for b in range(1501)
+                                for c in ("p", "q", None)], "a string, b string, c string")
+    got = [tuple(r) for r in df.where(partition_filter(["a", "b", "c"], kept)).collect()]
+    assert len(got) == len(kept) and set(got) == set(kept)
