@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframes.operators.indicators import rsi_values
-from marketframes.operators.merge import missing_rows
+from marketframes.operators.merge import missing_rows, upsert, upsert_selected
 from marketframes.plans import index_jobs, load_jobs, master_jobs
 from marketframes.session import checkpoint_root
 from marketframes.sources.feeds import BAR_MEASURES
@@ -68,6 +68,23 @@ def test_adding_rows_leaves_stored_files_in_place(spark, tmp_path):
     assert before < set(glob.glob(path + "/**/*.parquet", recursive=True))
 
 
+def wide_batch(spark, path):
+    """A table of one row at ``path`` and a batch that brings its key in 3000 partitions, last in the stored one."""
+    write_table(rows(spark, ("x", -1, "a", "1", "1", "1")), path, PARTS)
+    return spark.range(3000).select(
+        F.lit("x").alias("key"), F.col("id").alias("value"), F.when(F.col("id") == 2999, "a").otherwise("b").alias("a"),
+        F.when(F.col("id") == 2999, "1").otherwise((F.col("id") % 7).cast("string")).alias("b"),
+        F.when(F.col("id") == 2999, "1").otherwise((F.col("id") % 11).cast("string")).alias("c"),
+        F.when(F.col("id") == 2999, "1").otherwise(F.col("id").cast("string")).alias("d"), F.col("id").alias("line"))
+
+
+def test_upsert_takes_a_batch_for_thousands_of_partitions(spark, tmp_path):
+    path = str(tmp_path / "table")
+    merge_into_table(spark, path, wide_batch(spark, path), SCHEMA, PARTS,
+                     lambda current, batch: upsert(current, batch, ["key"], ["line"]))
+    assert found(spark, path) == [("x", 2999)]
+
+
 def test_security_master_replaces_an_older_table(spark, sf_small, tmp_path):
     path = str(tmp_path / "master")
     overwrite_snapshot(spark.createDataFrame([("gone",)], "symbol string"), path)
