@@ -85,6 +85,15 @@ def test_upsert_takes_a_batch_for_thousands_of_partitions(spark, tmp_path):
     assert found(spark, path) == [("x", 2999)]
 
 
+def test_missing_rows_of_thousands_of_partitions_are_found(spark, tmp_path):
+    path = str(tmp_path / "table")
+    batch = wide_batch(spark, path)
+    new = batch.where("line = 2999").withColumn("key", F.lit("y"))
+    append_to_table(spark, path, batch.unionByName(new), SCHEMA, PARTS,
+                    lambda current, batch: missing_rows(current, batch, ["key"], ["line"]))
+    assert found(spark, path) == [("x", -1), ("y", 2999)]
+
+
 def test_security_master_replaces_an_older_table(spark, sf_small, tmp_path):
     path = str(tmp_path / "master")
     overwrite_snapshot(spark.createDataFrame([("gone",)], "symbol string"), path)
