@@ -94,6 +94,13 @@ def test_missing_rows_of_thousands_of_partitions_are_found(spark, tmp_path):
     assert found(spark, path) == [("x", -1), ("y", 2999)]
 
 
+def test_selected_upsert_takes_a_batch_for_thousands_of_partitions(spark, tmp_path):
+    path = str(tmp_path / "table")
+    merge_into_table(spark, path, wide_batch(spark, path), SCHEMA, PARTS,
+                     lambda current, batch: upsert_selected(current, batch, ["key"], ["line"], ["value"]))
+    assert found(spark, path) == [("x", 2999)]
+
+
 def test_security_master_replaces_an_older_table(spark, sf_small, tmp_path):
     path = str(tmp_path / "master")
     overwrite_snapshot(spark.createDataFrame([("gone",)], "symbol string"), path)
